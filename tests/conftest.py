@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -57,6 +58,8 @@ def _normal(value):
         return _normal(value.item())
     if value is pd.NaT:
         return None
+    if isinstance(value, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(value).isoformat()
     return value
 
 
