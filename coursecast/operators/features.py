@@ -274,3 +274,51 @@ def scaled_matrix(df: DataFrame, vocab: Vocabulary, stats: dict[str, tuple[float
             value = (value - F.lit(mean)) / F.lit(scale)
         values.append(value)
     return df.withColumn("features", array_to_vector(F.array(*values)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB); ``{summary}`` is the course summary statement.
+
+# Unicode white space at either end, in RE2 syntax
+EDGE_WHITESPACE_RE2 = r"^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$"
+
+COURSE_FEATURES_SQL = """
+WITH summary AS ({summary}),
+bench AS (
+    SELECT course_category, avg(total_revenue) AS r, avg(enrollment_count) AS e, avg(course_price) AS p
+    FROM summary WHERE course_category IS NOT NULL GROUP BY course_category)
+SELECT s.course_id,
+       b.r AS category_avg_revenue, b.e AS category_avg_enrollment, b.p AS category_avg_price,
+       CASE WHEN s.course_type = 'Paid' THEN 1 ELSE 0 END AS is_paid,
+       round_even(s.teacher_rating * ln(1 + s.years_of_experience) * 100, 0) / 100 AS instructor_quality,
+       CASE WHEN lower(regexp_replace(s.expertise, '{edge_ws}', '', 'g'))
+               = lower(regexp_replace(s.course_category, '{edge_ws}', '', 'g')) THEN 1 ELSE 0 END
+           AS expertise_match,
+       CASE s.course_level WHEN 'Beginner' THEN 1 WHEN 'Intermediate' THEN 2 WHEN 'Advanced' THEN 3 ELSE 1 END
+           AS level_code,
+       CASE WHEN s.course_price = 0 THEN 'Free' WHEN s.course_price <= 100 THEN 'Budget'
+            WHEN s.course_price <= 300 THEN 'Mid-Tier' ELSE 'Premium' END AS price_band,
+       CASE WHEN s.course_duration < 15 THEN 'Short (<15h)' WHEN s.course_duration < 30 THEN 'Medium (15-30h)'
+            WHEN s.course_duration < 45 THEN 'Long (30-45h)' ELSE 'Extensive (45h+)' END AS duration_bucket,
+       CASE WHEN s.course_rating < 2.5 THEN 'Below Average' WHEN s.course_rating < 3.5 THEN 'Average'
+            WHEN s.course_rating < 4.5 THEN 'Good' ELSE 'Top Rated' END AS rating_tier,
+       CASE WHEN s.years_of_experience <= 4 THEN 'Junior (1-4y)' WHEN s.years_of_experience <= 8
+            THEN 'Mid-Level (5-8y)' ELSE 'Senior (9y+)' END AS experience_bucket,
+       round_even(s.total_revenue / (s.enrollment_count + 0.00001) * 100, 0) / 100 AS revenue_per_enrollment
+FROM summary s LEFT JOIN bench b ON s.course_category = b.course_category
+""".replace("{edge_ws}", EDGE_WHITESPACE_RE2.replace("{", "{{").replace("}", "}}"))
+
+FEATURE_BAND_COUNTS_SQL = (
+    "WITH f AS ("
+    + COURSE_FEATURES_SQL.replace("WITH summary AS ({summary}),", "WITH summary AS ({summary}),", 1)
+    + """),
+long AS (
+    SELECT 'price_band' AS feature, price_band AS value FROM f
+    UNION ALL SELECT 'duration_bucket', duration_bucket FROM f
+    UNION ALL SELECT 'rating_tier', rating_tier FROM f
+    UNION ALL SELECT 'experience_bucket', experience_bucket FROM f
+    UNION ALL SELECT 'expertise_match', CAST(expertise_match AS VARCHAR) FROM f),
+counted AS (SELECT feature, value, count(*) AS count FROM long GROUP BY feature, value)
+SELECT *, CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) AS INTEGER) AS rank FROM counted
+"""
+)
