@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursecast.functions.expressions import round_half_even
+from coursecast.operators.quantiles import exact_quantiles
 
 # Numeric measures described for each source table.
 NUMERIC_MEASURES = {
@@ -104,15 +105,20 @@ def measures_long(tables: dict[str, DataFrame], measures=NUMERIC_MEASURES) -> Da
     return out.where(F.col("value").isNotNull())
 
 
-def _describe(values: DataFrame, quartiles, rounding: bool) -> DataFrame:
-    stats = values.groupBy("table_name", "column_name").agg(
+def _describe(values: DataFrame, quartiles: DataFrame | None, rounding: bool, approx=None) -> DataFrame:
+    aggs = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        quartiles.alias("_q"),
         F.max("value").alias("max"),
-    )
+    ]
+    if approx is not None:
+        aggs.append(approx.alias("_q"))
+    stats = values.groupBy("table_name", "column_name").agg(*aggs)
+    if quartiles is not None:
+        # one row per measure on both sides
+        stats = stats.join(quartiles.select("table_name", "column_name", "_q"), ["table_name", "column_name"], "left")
     cols = {
         "mean": F.col("mean"),
         "std": F.when(F.col("count") >= 2, F.col("std")),
@@ -130,25 +136,25 @@ def _describe(values: DataFrame, quartiles, rounding: bool) -> DataFrame:
 def describe_numeric(tables: dict[str, DataFrame], measures=NUMERIC_MEASURES) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max, 2 decimals.
 
-    Spark's exact ``percentile`` keeps one count per distinct value of a measure,
-    so its memory follows the number of distinct values, not rows. For measures
-    with very many distinct values use :func:`approx_describe_numeric`.
+    Quartiles come from :func:`coursecast.operators.quantiles.exact_quantiles`,
+    which never gathers a whole measure into one task.
     """
-    quartiles = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return _describe(measures_long(tables, measures), quartiles, rounding=True)
+    values = measures_long(tables, measures)
+    quartiles = exact_quantiles(values, ["table_name", "column_name"], "value", [0.25, 0.5, 0.75], alias="_q")
+    return _describe(values, quartiles, rounding=True)
 
 
 def approx_describe_numeric(
     tables: dict[str, DataFrame], measures=NUMERIC_MEASURES, accuracy: int = 10000
 ) -> DataFrame:
-    """As :func:`describe_numeric` with bounded-memory quartiles, unrounded.
+    """As :func:`describe_numeric` with sketch quartiles, unrounded, in a single pass.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per task; with
     ``accuracy`` 10000 each quartile is an input value whose rank is within
     count / 10000 of the exact one.
     """
     quartiles = F.percentile_approx(F.col("value"), [0.25, 0.5, 0.75], accuracy)
-    return _describe(measures_long(tables, measures), quartiles, rounding=False)
+    return _describe(measures_long(tables, measures), None, rounding=False, approx=quartiles)
 
 
 def value_counts(tables: dict[str, DataFrame], columns=COUNTED_COLUMNS) -> DataFrame:

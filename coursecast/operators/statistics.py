@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursecast.operators.quantiles import exact_quantiles
+
 # The seven course measures, in report order.
 MEASURES = (
     "course_price",
@@ -289,11 +291,7 @@ def zscores(summary: DataFrame, measures: Sequence[str] = MEASURES, key: str = "
 
 def box_fences(z: DataFrame) -> DataFrame:
     """Per measure: interpolated quartiles and the 1.5 IQR fences of the non-null z values."""
-    q = (
-        z.where(F.col("z").isNotNull())
-        .groupBy("measure")
-        .agg(F.percentile("z", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    )
+    q = exact_quantiles(z, ["measure"], "z", [0.25, 0.5, 0.75], alias="_q")
     q = q.select("measure", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"fence_low": F.col("q1") - 1.5 * iqr, "fence_high": F.col("q3") + 1.5 * iqr})

@@ -121,3 +121,18 @@ def test_design_matrix_shape(spark, sf_dir):
     assert not any(f.startswith("course_level") for f in features)
     per_course = dm.groupBy("course_id").count().select("count").distinct().collect()
     assert len(per_course) == 1
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 5, 40, 3000])
+def test_exact_quantiles_match_percentile(spark, n):
+    from coursecast.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(n)
+    # made-up values with ties and two groups
+    v = np.round(rng.normal(size=n), 2)
+    df = spark.createDataFrame([(i % 2, float(x)) for i, x in enumerate(v)] + [(5, None)], "g int, v double")
+    got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], accuracy=100).collect()}
+    want = {r.g: r.q for r in df.where("v is not null").groupBy("g").agg(
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert np.allclose(got[g], want[g], rtol=0, atol=1e-12)
