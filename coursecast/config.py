@@ -72,9 +72,11 @@ class ModelSettings:
     boosting_rounds: int = 100
     boosting_rate: float = 0.05
     boosting_depth: int = 3
-    # the pair kept for scoring, whatever the leaderboard says
+    # the pair kept for scoring, whatever the leaderboard says ...
     demand_model: str = "lasso"
     revenue_model: str = "boosting"
+    # ... unless the best-ranked model of each target should be kept instead
+    keep_best_ranked: bool = False
     models: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "boosting")
 
 

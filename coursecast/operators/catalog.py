@@ -118,8 +118,11 @@ FROM purchases WHERE course_id IS NOT NULL GROUP BY course_id
 
 FIRST_DELIVERIES_SQL = """
 SELECT transaction_id, user_id, course_id, transaction_date, amount, payment_method, teacher_id, recorded_at
-FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY recorded_at) AS pos
-      FROM (SELECT DISTINCT * FROM purchases WHERE transaction_id IS NOT NULL))
+FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                   ORDER BY recorded_at NULLS FIRST, user_id NULLS FIRST, course_id NULLS FIRST,
+                                            transaction_date NULLS FIRST, amount NULLS FIRST,
+                                            payment_method NULLS FIRST, teacher_id NULLS FIRST) AS pos
+      FROM purchases WHERE transaction_id IS NOT NULL)
 WHERE pos = 1
 """
 

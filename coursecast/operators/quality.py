@@ -43,21 +43,33 @@ def validate_purchases(purchases: DataFrame, courses: DataFrame) -> DataFrame:
     return joined.select(*PURCHASE_FIELDS, reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 
+def delivery_order() -> Column:
+    """Deliveries ordered by recorded_at, ties broken by the remaining values.
+
+    Struct ordering compares field by field with NULL first, so the earliest
+    (or latest) delivery of an id is the same whatever the batching or row order.
+    """
+    rest = [c for c in PURCHASE_FIELDS if c != "recorded_at"]
+    return F.struct("recorded_at", *rest)
+
+
+def unpack_delivery(struct_col: str) -> list[Column]:
+    return [F.col(struct_col).getField(c).alias(c) for c in PURCHASE_FIELDS]
+
+
 def dedupe_purchases(purchases: DataFrame) -> DataFrame:
     """One row per non-null transaction id: its latest recorded delivery.
 
     ``deliveries`` counts every input row of that id, exact repeats included.
-    A grouped ``max_by`` keeps this a hash aggregation with map-side partial
-    results rather than a sorted window.
+    A grouped ``max`` over the delivery order keeps this one aggregation with
+    map-side partial results rather than a window over the whole feed.
     """
-    rows = F.struct(*PURCHASE_FIELDS)
-    latest = F.max_by(rows, F.col("recorded_at"))
     grouped = (
         purchases.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(latest.alias("_row"), F.count(F.lit(1)).alias("deliveries"))
+        .agg(F.max(delivery_order()).alias("_row"), F.count(F.lit(1)).alias("deliveries"))
     )
-    return grouped.select(*[F.col("_row").getField(c).alias(c) for c in PURCHASE_FIELDS], "deliveries")
+    return grouped.select(*unpack_delivery("_row"), "deliveries")
 
 
 def proposal_reason(limits: FormLimits = DEFAULTS.form) -> Column:
@@ -164,3 +176,16 @@ LEFT JOIN courses c ON p.course_id = c.course_id
 LEFT JOIN instructors t ON p.teacher_id = t.teacher_id
 LEFT JOIN learners u ON p.user_id = u.user_id
 """
+
+DEDUPE_PURCHASES_SQL = """
+SELECT transaction_id, user_id, course_id, transaction_date, amount, payment_method, teacher_id, recorded_at,
+       deliveries
+FROM (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS deliveries,
+             row_number() OVER (PARTITION BY transaction_id
+                                ORDER BY recorded_at DESC NULLS LAST, user_id DESC NULLS LAST,
+                                         course_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
+                                         amount DESC NULLS LAST, payment_method DESC NULLS LAST,
+                                         teacher_id DESC NULLS LAST) AS pos
+      FROM purchases WHERE transaction_id IS NOT NULL)
+WHERE pos = 1
+"""

@@ -94,3 +94,9 @@ def test_merge_integrity_shapes(spark, sf_dir):
     assert got["course_summary"].rows == con.sql("SELECT count(*) FROM courses").fetchall()[0][0]
     assert got["course_summary"].columns == 17
     assert got["category_summary"].columns == 7
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_dedupe_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(QP.dedupe_purchases(spark, data_dir), QO.DEDUPE_PURCHASES_SQL, data_dir)
