@@ -62,3 +62,17 @@ def merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.merge_integrity(
         {"master_transactions": master, "course_summary": summary, "category_summary": category}
     )
+
+
+def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue per payment method, spelling variants folded together."""
+    from coursecast.operators.audit import payment_method_mix as mix
+
+    return mix(read_table(spark, data_dir, "purchases"))
+
+
+def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course and status: how purchase amounts relate to the list price and standard discounts."""
+    from coursecast.operators.audit import discount_audit as audit
+
+    return audit(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "courses"))

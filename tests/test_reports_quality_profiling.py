@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import Row
 
 from coursecast.operators import profiling as PO
@@ -100,3 +101,21 @@ def test_merge_integrity_shapes(spark, sf_dir):
 def test_dedupe_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(QP.dedupe_purchases(spark, data_dir), QO.DEDUPE_PURCHASES_SQL, data_dir)
+
+
+@pytest.mark.parametrize("name", ["payment_method_mix", "discount_audit"])
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_audits_match_sql(spark, request, name, folder):
+    from coursecast.operators import audit
+    data_dir = request.getfixturevalue(folder)
+    sql = {"payment_method_mix": audit.PAYMENT_METHOD_MIX_SQL, "discount_audit": audit.DISCOUNT_AUDIT_SQL}[name]
+    assert_matches_sql(getattr(QP, name)(spark, data_dir), sql, data_dir)
+
+
+def test_payment_spellings_fold(spark):
+    from coursecast.operators.audit import canonical_payment_method
+    # made-up spellings of the same methods
+    df = spark.createDataFrame([("\tcredit CARD ",), ("Credit Card",), ("PAYPAL",), (" Gift  Voucher ",), (None,)],
+                               "m string")
+    got = [r.c for r in df.select(canonical_payment_method(F.col("m")).alias("c")).collect()]
+    assert got == ["Credit Card", "Credit Card", "PayPal", "Gift Voucher", None]
