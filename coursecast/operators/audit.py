@@ -129,3 +129,114 @@ s AS (
     FROM j)
 SELECT course_id, status, count(*) AS rows, coalesce(sum(amount), 0.0) AS amount FROM s GROUP BY course_id, status
 """
+
+
+# ---------------------------------------------------------------------------
+# Learner sheet
+
+# Gender values the sheet should hold, keyed by their spelling without case or edge white space.
+GENDERS = {
+    "male": "Male",
+    "m": "Male",
+    "female": "Female",
+    "f": "Female",
+    "non-binary": "Non-binary",
+    "prefer not to say": "Prefer not to say",
+}
+CANONICAL_GENDERS = ("Male", "Female", "Non-binary", "Prefer not to say")
+LEARNER_AGE_RANGE = (10, 100)
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+
+
+def clean_email(c: Column) -> Column:
+    """Trimmed, lower-cased, with a spelled-out ' at ' turned into '@'."""
+    trimmed = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.regexp_replace(trimmed, r"(?U)\s+at\s+", "@")
+
+
+def clean_gender(c: Column) -> Column:
+    key = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    known = F.create_map(*[x for k, v in GENDERS.items() for x in (F.lit(k), F.lit(v))])
+    return known[key]
+
+
+def learner_issues(learners: DataFrame, age_range: tuple[int, int] = LEARNER_AGE_RANGE) -> DataFrame:
+    """Every learner row with its cleaned gender and e-mail and the list of issues found.
+
+    An address is shared when, after cleaning, it belongs to more than one
+    learner id; finding that is one aggregation over the cleaned addresses.
+    """
+    rows = learners.withColumns({"clean_gender": clean_gender(F.col("gender")), "clean_email": clean_email(F.col("email"))})
+    owners = (
+        rows.where(F.col("clean_email").isNotNull())
+        .groupBy("clean_email")
+        .agg(F.count_distinct("user_id").alias("_owners"))
+    )
+    ids = rows.groupBy("user_id").agg(F.count_distinct(F.struct("age", "gender", "email")).alias("_versions"))
+    joined = rows.join(owners, "clean_email", "left").join(ids, "user_id", "left")
+    low, high = age_range
+    checks = [
+        (F.col("_versions") > 1, "repeated_id"),
+        (F.col("age").isNull(), "age_missing"),
+        (~F.col("age").between(low, high), "age_out_of_range"),
+        (F.col("gender").isNull(), "gender_missing"),
+        (F.col("clean_gender").isNotNull() & ~F.col("gender").isin(list(CANONICAL_GENDERS)), "gender_variant"),
+        (F.col("gender").isNotNull() & F.col("clean_gender").isNull(), "gender_unknown"),
+        (F.col("email").isNull(), "email_missing"),
+        ((F.col("email") != F.col("clean_email")) & F.col("clean_email").rlike(EMAIL_PATTERN), "email_variant"),
+        (~F.col("clean_email").rlike(EMAIL_PATTERN), "email_invalid"),
+        (F.col("_owners") > 1, "email_shared"),
+    ]
+    issues = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for cond, name in checks]))
+    return joined.select("user_id", "age", "gender", "email", "clean_gender", "clean_email", issues.alias("issues"))
+
+
+def learner_quality(learners: DataFrame) -> DataFrame:
+    """Per issue: learner rows and distinct learner ids affected; repeated rows counted as an issue too."""
+    copies = learners.groupBy(*learners.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeats = copies.where(F.col("_n") > 1).agg(
+        F.lit("repeated_row").alias("issue"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("rows"),
+        F.count_distinct("user_id").alias("learners"),
+    )
+    found = learner_issues(learners).select("user_id", F.explode("issues").alias("issue"))
+    per_issue = found.groupBy("issue").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("learners")
+    )
+    return per_issue.unionByName(repeats.where(F.col("rows") > 0))
+
+
+LEARNER_QUALITY_SQL = r"""
+WITH rows AS (
+    SELECT *,
+           CASE lower(regexp_replace(gender, '^{ws}+|{ws}+$', '', 'g'))
+               WHEN 'male' THEN 'Male' WHEN 'm' THEN 'Male' WHEN 'female' THEN 'Female' WHEN 'f' THEN 'Female'
+               WHEN 'non-binary' THEN 'Non-binary' WHEN 'prefer not to say' THEN 'Prefer not to say' END
+               AS clean_gender,
+           regexp_replace(lower(regexp_replace(email, '^{ws}+|{ws}+$', '', 'g')), '{ws}+at{ws}+', '@', 'g')
+               AS clean_email
+    FROM learners),
+owners AS (SELECT clean_email, count(DISTINCT user_id) AS n FROM rows WHERE clean_email IS NOT NULL
+           GROUP BY clean_email),
+versions AS (SELECT user_id, count(DISTINCT (age, gender, email)) AS v FROM learners GROUP BY user_id),
+j AS (SELECT rows.*, owners.n AS owners, versions.v AS versions FROM rows
+      LEFT JOIN owners ON rows.clean_email = owners.clean_email
+      LEFT JOIN versions ON rows.user_id IS NOT DISTINCT FROM versions.user_id),
+issues AS (
+    SELECT user_id, 'repeated_id' AS issue FROM j WHERE versions > 1
+    UNION ALL SELECT user_id, 'age_missing' FROM j WHERE age IS NULL
+    UNION ALL SELECT user_id, 'age_out_of_range' FROM j WHERE NOT age BETWEEN 10 AND 100
+    UNION ALL SELECT user_id, 'gender_missing' FROM j WHERE gender IS NULL
+    UNION ALL SELECT user_id, 'gender_variant' FROM j
+        WHERE clean_gender IS NOT NULL AND gender NOT IN ('Male', 'Female', 'Non-binary', 'Prefer not to say')
+    UNION ALL SELECT user_id, 'gender_unknown' FROM j WHERE gender IS NOT NULL AND clean_gender IS NULL
+    UNION ALL SELECT user_id, 'email_missing' FROM j WHERE email IS NULL
+    UNION ALL SELECT user_id, 'email_variant' FROM j
+        WHERE email <> clean_email AND regexp_matches(clean_email, '^[^@\s]+@[^@\s]+\.[^@\s]+$')
+    UNION ALL SELECT user_id, 'email_invalid' FROM j WHERE NOT regexp_matches(clean_email, '^[^@\s]+@[^@\s]+\.[^@\s]+$')
+    UNION ALL SELECT user_id, 'email_shared' FROM j WHERE owners > 1),
+copies AS (SELECT user_id, count(*) AS n FROM learners GROUP BY user_id, age, gender, email)
+SELECT issue, count(*) AS rows, count(DISTINCT user_id) AS learners FROM issues GROUP BY issue
+UNION ALL
+SELECT 'repeated_row', CAST(sum(n - 1) AS BIGINT), count(DISTINCT user_id) FROM copies WHERE n > 1 HAVING sum(n - 1) > 0
+""".replace("{ws}", _WS)

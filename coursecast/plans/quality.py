@@ -76,3 +76,10 @@ def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from coursecast.operators.audit import discount_audit as audit
 
     return audit(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "courses"))
+
+
+def learner_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per issue of the learner sheet: affected rows and learner ids."""
+    from coursecast.operators.audit import learner_quality as quality_of_learners
+
+    return quality_of_learners(read_table(spark, data_dir, "learners"))

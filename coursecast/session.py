@@ -19,6 +19,28 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def cluster_settings(feed_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to the purchase feed for a cluster run.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of feed
+    (never fewer than twice the cores); adaptive execution then coalesces small
+    ones and splits skewed ones, so a course holding a third of the feed is cut
+    into pieces of the advisory size instead of landing in one task.
+    """
+    partitions = max(2 * cores, int(feed_bytes // target_partition_bytes) + 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.ui.enabled": "false",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "coursecast",
                   extra: dict | None = None) -> SparkSession:
     """A session with adaptive execution on and the web UI off."""

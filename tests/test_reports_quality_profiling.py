@@ -119,3 +119,26 @@ def test_payment_spellings_fold(spark):
                                "m string")
     got = [r.c for r in df.select(canonical_payment_method(F.col("m")).alias("c")).collect()]
     assert got == ["Credit Card", "Credit Card", "PayPal", "Gift Voucher", None]
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_learner_quality_matches_sql(spark, request, folder):
+    from coursecast.operators import audit
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(QP.learner_quality(spark, data_dir), audit.LEARNER_QUALITY_SQL, data_dir)
+
+
+def test_learner_cleaning(spark):
+    from coursecast.operators.audit import learner_issues
+    # made-up learner rows with the usual sheet problems
+    rows = [(1, 0, " male", "ANA@EXAMPLE.ORG "), (2, 30, "F", "ana at example.org"), (3, 40, "Robot", None),
+            (4, None, None, "not-an-address"), (4, 25, "Female", "x@example.net")]
+    df = spark.createDataFrame(rows, "user_id long, age int, gender string, email string")
+    got = {r.user_id: (r.clean_gender, r.clean_email, set(r.issues)) for r in learner_issues(df).collect()
+           if r.user_id != 4}
+    assert got[1] == ("Male", "ana@example.org", {"age_out_of_range", "gender_variant", "email_variant",
+                                                  "email_shared"})
+    assert got[2] == ("Female", "ana@example.org", {"gender_variant", "email_variant", "email_shared"})
+    assert got[3] == (None, None, {"gender_unknown", "email_missing"})
+    four = [set(r.issues) for r in learner_issues(df).where("user_id = 4").collect()]
+    assert all("repeated_id" in s for s in four)
