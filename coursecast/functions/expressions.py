@@ -110,6 +110,11 @@ def expertise_match(expertise: str | Column, category: str | Column) -> Column:
     return F.coalesce((strip_lower(expertise) == strip_lower(category)).cast("int"), F.lit(0))
 
 
+def past_enrollment_count(enrollments: str | Column) -> Column:
+    """A plain copy of the enrollment count under the name reports use (not a lag)."""
+    return col(enrollments).cast("long")
+
+
 def revenue_per_enrollment(revenue: str | Column, enrollments: str | Column) -> Column:
     return round_half_even(col(revenue) / (col(enrollments) + F.lit(1e-5)), 2)
 

@@ -78,6 +78,7 @@ def feature_columns(df: DataFrame) -> DataFrame:
             "rating_tier": X.rating_tier("course_rating"),
             "experience_bucket": X.experience_bucket("years_of_experience"),
             "revenue_per_enrollment": X.revenue_per_enrollment("total_revenue", "enrollment_count"),
+            "past_enrollment_count": X.past_enrollment_count("enrollment_count"),
         }
     )
 

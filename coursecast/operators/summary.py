@@ -119,6 +119,16 @@ def attach_instructor(df: DataFrame, instructors: DataFrame) -> DataFrame:
     return df.join(dim, df["teacher_id"] == dim["_tid"], "left").drop("_tid")
 
 
+def fill_unsold(df: DataFrame) -> DataFrame:
+    """Courses without sales get 0 enrollments and 0.0 revenue; other columns stay NULL."""
+    return df.withColumns(
+        {
+            "enrollment_count": F.coalesce(F.col("enrollment_count"), F.lit(0)).cast("long"),
+            "total_revenue": F.coalesce(F.col("total_revenue"), F.lit(0.0)),
+        }
+    )
+
+
 def course_summary(courses: DataFrame, purchases: DataFrame, instructors: DataFrame) -> DataFrame:
     """One row per catalogue course with its sales and primary instructor.
 
@@ -127,13 +137,7 @@ def course_summary(courses: DataFrame, purchases: DataFrame, instructors: DataFr
     """
     rolled = course_rollup(purchases)
     joined = courses.select(*COURSE_FIELDS).join(rolled, "course_id", "left")
-    filled = joined.withColumns(
-        {
-            "enrollment_count": F.coalesce(F.col("enrollment_count"), F.lit(0)).cast("long"),
-            "total_revenue": F.coalesce(F.col("total_revenue"), F.lit(0.0)),
-        }
-    )
-    return attach_instructor(filled, instructors).select(*SUMMARY_FIELDS)
+    return attach_instructor(fill_unsold(joined), instructors).select(*SUMMARY_FIELDS)
 
 
 def _ranked(df: DataFrame, by: str, key: str = "course_category") -> DataFrame:
