@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.operators import audit as AU
 from coursecast.operators import quality as Q
+from coursecast.operators import profiling as P
 from coursecast.operators import summary as S
 from coursecast.operators.reports import filter_courses
-from coursecast.operators import profiling as P
 from coursecast.plans.outputs import run_folder, write_table
 from coursecast.sources.tables import load_tables, read_table
 
@@ -66,20 +67,14 @@ def merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per payment method, spelling variants folded together."""
-    from coursecast.operators.audit import payment_method_mix as mix
-
-    return mix(read_table(spark, data_dir, "purchases"))
+    return AU.payment_method_mix(read_table(spark, data_dir, "purchases"))
 
 
 def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per course and status: how purchase amounts relate to the list price and standard discounts."""
-    from coursecast.operators.audit import discount_audit as audit
-
-    return audit(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "courses"))
+    return AU.discount_audit(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "courses"))
 
 
 def learner_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per issue of the learner sheet: affected rows and learner ids."""
-    from coursecast.operators.audit import learner_quality as quality_of_learners
-
-    return quality_of_learners(read_table(spark, data_dir, "learners"))
+    return AU.learner_quality(read_table(spark, data_dir, "learners"))
