@@ -316,3 +316,43 @@ VALUE_COUNTS_SQL = (
     )
     + ")"
 )
+
+
+def _shape_sql(name: str, statement: str, columns: Sequence[str]) -> str:
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in columns)
+    return (f"SELECT '{name}' AS table_name, count(*) AS rows, CAST({len(columns)} AS INTEGER) AS columns, "
+            f"CAST({nulls} AS BIGINT) AS missing_cells FROM ({statement})")
+
+
+MASTER_COLUMNS = (
+    *PLATFORM_COLUMNS["purchases"],
+    "course_name", "course_category", "course_type", "course_level", "course_price", "course_duration",
+    "course_rating", "teacher_name", "teacher_age", "teacher_gender", "expertise", "years_of_experience",
+    "teacher_rating", "user_age", "user_gender", "email",
+)
+SUMMARY_COLUMNS = (
+    *PLATFORM_COLUMNS["courses"], "enrollment_count", "total_revenue", "teacher_id", "teacher_name", "teacher_age",
+    "teacher_gender", "expertise", "years_of_experience", "teacher_rating",
+)
+CATEGORY_COLUMNS = (
+    "course_category", "total_courses", "total_enrollments", "total_revenue", "avg_course_price",
+    "avg_course_rating", "avg_teacher_experience",
+)
+
+
+def merge_integrity_sql(master_sql: str, summary_sql: str, category_sql: str) -> str:
+    """Reference SQL for the shapes of the three joined tables, given their statements."""
+    return "\nUNION ALL\n".join(
+        [
+            _shape_sql("master_transactions", master_sql, MASTER_COLUMNS),
+            _shape_sql("course_summary", summary_sql, SUMMARY_COLUMNS),
+            _shape_sql("category_summary", category_sql, CATEGORY_COLUMNS),
+        ]
+    )
+
+
+INGEST_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, count(*) AS rows_written, "
+    f"CAST({len(c)} AS INTEGER) AS columns FROM {t}"
+    for t, c in PLATFORM_COLUMNS.items()
+)

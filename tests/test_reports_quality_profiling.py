@@ -142,3 +142,14 @@ def test_learner_cleaning(spark):
     assert got[3] == (None, None, {"gender_unknown", "email_missing"})
     four = [set(r.issues) for r in learner_issues(df).where("user_id = 4").collect()]
     assert all("repeated_id" in s for s in four)
+
+
+def test_merge_integrity_matches_sql(spark, odd_dir):
+    from coursecast.operators.summary import CATEGORY_SUMMARY_SQL
+    sql = PO.merge_integrity_sql(QO.MASTER_TRANSACTIONS_SQL, S, CATEGORY_SUMMARY_SQL)
+    assert_matches_sql(QP.merge_integrity(spark, odd_dir), sql, odd_dir)
+
+
+def test_ingest_matches_sql(spark, odd_dir, tmp_path):
+    from coursecast.plans import catalog as CP
+    assert_matches_sql(CP.ingest_platform_tables(spark, odd_dir, str(tmp_path)), PO.INGEST_SQL, odd_dir)
