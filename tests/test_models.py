@@ -168,3 +168,33 @@ def test_decision_rules(spark):
     prices = spark.createDataFrame([(261.0,), (260.0,), (140.0,), (139.0,), (0.0,)], "p double")
     advice = prices.select(D.pricing_advice(F.col("p"), F.lit(200.0)).alias("a")).collect()
     assert [r.a for r in advice] == ["above", "aligned", "aligned", "below", "aligned"]
+
+
+def test_scoring_features_equal_training_features(spark, sf_dir, bundle_dir):
+    """A course scored as a proposal gets the vector it was trained with.
+
+    Only courses typed exactly Paid and priced above 0, or exactly Free and
+    priced 0, qualify (a proposal's type comes from its price), and the proposal
+    carries the instructor's age and the course's match flag.
+    """
+    from coursecast.operators import decisions as D
+    from coursecast.operators import features as FT
+
+    bundle = T.load_bundle(spark, bundle_dir)
+    summary = T.course_summary_of(spark, sf_dir)
+    enriched = FT.enriched_summary(summary, bundle.benchmarks)
+    train_vec = FT.scaled_matrix(FT.training_rows(enriched), bundle.vocabulary, bundle.scaling).select(
+        "course_id", F.col("features").alias("trained"))
+    as_proposals = FT.training_rows(enriched).where(
+        F.col("course_type").isin("Paid", "Free") & ((F.col("course_type") == "Paid") == (F.col("course_price") > 0))
+    ).select(
+        F.col("course_id").alias("proposal_id"), "course_category", "course_level", "course_price",
+        "course_duration", "course_rating", "years_of_experience", "teacher_rating",
+        (F.col("expertise_match") == 1).alias("domain_match"), "teacher_age",
+    )
+    scored = D.scored_vector(D.proposal_feature_frame(as_proposals, bundle.benchmarks), bundle.vocabulary,
+                             bundle.scaling).select(F.col("proposal_id").alias("course_id"), "features")
+    both = scored.join(train_vec, "course_id").collect()
+    assert len(both) > 50
+    for r in both:
+        assert np.allclose(r.features.toArray(), r.trained.toArray(), rtol=0, atol=1e-9), r.course_id
