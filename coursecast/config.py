@@ -78,6 +78,9 @@ class ModelSettings:
     # ... unless the best-ranked model of each target should be kept instead
     keep_best_ranked: bool = False
     models: tuple[str, ...] = ("linear", "ridge", "lasso", "forest", "boosting")
+    # category means of both targets are predictors; "all" takes them over every
+    # course (so test courses leak into them), "train" over training courses only
+    benchmarks_from: str = "all"
 
 
 @dataclass(frozen=True)

@@ -27,9 +27,14 @@ def _order_stat(inside: Column, index: Column) -> Column:
     return F.element_at(inside, (index + 1).cast("int"))
 
 
-def _resolve(values: DataFrame, bounds: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
+# at most this many groups are broadcast to the values; more are joined by shuffle
+BROADCAST_GROUPS = 100_000
+
+
+def _resolve(values: DataFrame, bounds: DataFrame, groups: list[str], probs: Sequence[float],
+             small: bool) -> DataFrame:
     """Per group: quantiles from the brackets in ``bounds`` (NULL where a bracket missed)."""
-    joined = values.join(F.broadcast(bounds), groups)
+    joined = values.join(F.broadcast(bounds) if small else bounds, groups)
     v = F.col("_v")
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i in range(len(probs)):
@@ -69,7 +74,6 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     sketch = values.groupBy(*groups).agg(
         F.percentile_approx("_v", edges, accuracy).alias("_e"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
     )
-    # one row per group: the bounded side of the joins below
     bounds = sketch.select(
         *groups,
         "_min",
@@ -77,7 +81,9 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
         *[F.col("_e")[2 * i].alias(f"_lo{i}") for i in range(len(probs))],
         *[F.col("_e")[2 * i + 1].alias(f"_hi{i}") for i in range(len(probs))],
     ).cache()
-    first = _resolve(values, bounds.drop("_min", "_max"), groups, probs).cache()
+    # one row per group: broadcast only when the count proves it small
+    small = bounds.count() <= BROADCAST_GROUPS
+    first = _resolve(values, bounds.drop("_min", "_max"), groups, probs, small).cache()
     complete = F.lit(True)
     for i in range(len(probs)):
         complete = complete & F.col(f"_q{i}").isNotNull()
@@ -90,5 +96,5 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
             *[F.col("_min").alias(f"_lo{i}") for i in range(len(probs))],
             *[F.col("_max").alias(f"_hi{i}") for i in range(len(probs))],
         )
-        result = first.where(complete).unionByName(_resolve(values, wide, groups, probs))
+        result = first.where(complete).unionByName(_resolve(values, wide, groups, probs, small))
     return result.select(*groups, "count", F.array(*[F.col(f"_q{i}") for i in range(len(probs))]).alias(alias))

@@ -198,3 +198,23 @@ def test_scoring_features_equal_training_features(spark, sf_dir, bundle_dir):
     assert len(both) > 50
     for r in both:
         assert np.allclose(r.features.toArray(), r.trained.toArray(), rtol=0, atol=1e-9), r.course_id
+
+
+def test_train_only_benchmarks_option(spark, sf_dir):
+    from dataclasses import replace
+
+    from coursecast.config import DEFAULTS
+
+    settings = replace(DEFAULTS.models, benchmarks_from="train", models=("linear", "lasso"),
+                       demand_model="lasso", revenue_model="linear")
+    summary = T.course_summary_of(spark, sf_dir)
+    prep = T.prepare_training(spark, summary, settings)
+    default = T.prepare_training(spark, summary)
+    assert prep.report["test_rows"] == default.report["test_rows"]
+    means = {r.course_category: r.avg_enrollment for r in prep.benchmarks.collect()}
+    train = prep.matrix.where(~F.col("is_test")).select("course_id")
+    want = summary.join(train, "course_id", "left_semi").groupBy("course_category").agg(
+        F.avg("enrollment_count").alias("m")).collect()
+    for r in want:
+        if r.course_category is not None:
+            assert np.isclose(means[r.course_category], r.m)
