@@ -62,24 +62,18 @@ def batch_totals(batch: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def merge_totals(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Adds one batch's per-course totals to the stored ones, inserting new courses."""
-    if stored is None:
-        return batch
-    s = stored.alias("s")
-    b = batch.alias("b")
-    joined = s.join(b, F.col("s.course_id") == F.col("b.course_id"), "full_outer")
-
-    def add(c: str):
-        return F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))
-
-    return joined.select(
-        F.coalesce(F.col("s.course_id"), F.col("b.course_id")).alias("course_id"),
-        add("enrollment_count").cast("long").alias("enrollment_count"),
-        (F.coalesce(F.col("s.total_revenue"), F.lit(0.0)) + F.coalesce(F.col("b.total_revenue"), F.lit(0.0))).alias(
-            "total_revenue"
-        ),
-        F.greatest(F.col("s.last_recorded_at"), F.col("b.last_recorded_at")).alias("last_recorded_at"),
-        add("batches").cast("long").alias("batches"),
+    """Adds one batch's per-course totals to the stored ones, inserting new courses.
+
+    A union followed by one grouped sum: a single shuffle with map-side partial
+    sums, where a full outer join would shuffle and sort both sides.
+    """
+    columns = ("course_id", "enrollment_count", "total_revenue", "last_recorded_at", "batches")
+    both = batch.select(*columns) if stored is None else stored.select(*columns).unionByName(batch.select(*columns))
+    return both.groupBy("course_id").agg(
+        F.sum("enrollment_count").cast("long").alias("enrollment_count"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.max("last_recorded_at").alias("last_recorded_at"),
+        F.sum("batches").cast("long").alias("batches"),
     )
 
 
