@@ -9,7 +9,7 @@ from coursecast.config import DEFAULTS
 from coursecast.operators import features as FT
 from coursecast.operators import statistics as ST
 from coursecast.operators import summary as S
-from coursecast.plans.outputs import run_folder, write_table
+from coursecast.plans.outputs import materialize, run_folder, write_table
 from coursecast.plans.summaries import load_course_summary
 
 
@@ -32,7 +32,7 @@ def feature_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictor matrix of every course in long form."""
-    enriched = _enriched(spark, data_dir).checkpoint()
+    enriched = materialize(spark, _enriched(spark, data_dir), "enriched_summary")
     return FT.design_matrix_long(enriched, FT.fit_vocabulary(enriched))
 
 
@@ -46,7 +46,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-row mean and scale of the nine scaled predictors."""
     settings = DEFAULTS.models
-    rows = FT.training_rows(_enriched(spark, data_dir)).checkpoint()
+    rows = materialize(spark, FT.training_rows(_enriched(spark, data_dir)), "training_rows")
     split = FT.split_train_test(rows, settings.test_fraction, settings.seed)
     return FT.scaling_statistics(split.where(~F.col("is_test")))
 
@@ -68,7 +68,7 @@ def duration_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap 95% band around the duration trend line."""
-    summary = load_course_summary(spark, data_dir).checkpoint()
+    summary = materialize(spark, load_course_summary(spark, data_dir), "course_summary")
     return ST.trend_band(summary)
 
 
@@ -78,7 +78,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = load_course_summary(spark, data_dir).checkpoint()
+    summary = materialize(spark, load_course_summary(spark, data_dir), "course_summary")
     return ST.zscores(summary)
 
 

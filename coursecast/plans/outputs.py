@@ -25,3 +25,15 @@ def write_table(spark: SparkSession, df: DataFrame, folder: str, name: str) -> D
     path = os.path.join(folder, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like ``DataFrame.checkpoint`` but stores columnar, so the
+    write and every later read are cheaper; used where a result feeds several
+    jobs (statistics and their rows, the training matrix and every fit).
+    """
+    path = fresh_path(spark, "materialized", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
