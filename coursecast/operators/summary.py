@@ -310,3 +310,62 @@ WHERE NOT EXISTS (SELECT 1 FROM purchases p
                   WHERE p.course_id = c.course_id AND p.transaction_id IS NOT NULL)
 GROUP BY course_category
 """
+
+
+def instructor_summary(purchases: DataFrame, courses: DataFrame, instructors: DataFrame) -> DataFrame:
+    """Per instructor: sales and revenue credited to them, and the courses they lead.
+
+    ``credited_*`` count purchase rows with a course id that name the
+    instructor; ``primary_courses`` counts catalogue courses whose most frequent
+    instructor they are. Both are roll-ups of (course, instructor) counts, each a
+    partially aggregated pass over the feed; NULL instructors drop out at the
+    joins to the instructor sheet. Every instructor row appears, with zeros when
+    idle. Ranked by credited revenue, ties by id.
+    """
+    pairs = course_teacher_counts(purchases)
+    credited = (
+        pairs.groupBy("teacher_id")
+        .agg(
+            F.sum("enrollments").alias("credited_sales"),
+            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("credited_revenue"),
+            F.count(F.lit(1)).alias("courses_sold"),
+        )
+    )
+    leads = (
+        course_summary(courses, purchases, instructors)
+        .groupBy("teacher_id")
+        .agg(F.count(F.lit(1)).alias("primary_courses"))
+    )
+    base = instructors.select("teacher_id", "teacher_name", "expertise", "years_of_experience", "teacher_rating")
+    out = base.join(credited, "teacher_id", "left").join(leads, "teacher_id", "left").select(
+        "teacher_id",
+        "teacher_name",
+        "expertise",
+        "years_of_experience",
+        "teacher_rating",
+        F.coalesce("primary_courses", F.lit(0)).cast("long").alias("primary_courses"),
+        F.coalesce("credited_sales", F.lit(0)).cast("long").alias("credited_sales"),
+        F.coalesce("credited_revenue", F.lit(0.0)).alias("credited_revenue"),
+        F.coalesce("courses_sold", F.lit(0)).cast("long").alias("courses_sold"),
+    )
+    w = Window.orderBy(F.col("credited_revenue").desc(), F.col("teacher_id").asc())
+    # one row per instructor: the ranking window runs over the instructor sheet only
+    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+INSTRUCTOR_SUMMARY_SQL = f"""
+WITH summary AS ({COURSE_SUMMARY_SQL}),
+credited AS (
+    SELECT teacher_id, count(transaction_id) AS credited_sales, coalesce(sum(amount), 0.0) AS credited_revenue,
+           count(DISTINCT course_id) AS courses_sold
+    FROM purchases WHERE teacher_id IS NOT NULL AND course_id IS NOT NULL GROUP BY teacher_id),
+leads AS (SELECT teacher_id, count(*) AS primary_courses FROM summary WHERE teacher_id IS NOT NULL
+          GROUP BY teacher_id),
+joined AS (
+    SELECT i.teacher_id, i.teacher_name, i.expertise, i.years_of_experience, i.teacher_rating,
+           coalesce(l.primary_courses, 0) AS primary_courses, coalesce(c.credited_sales, 0) AS credited_sales,
+           coalesce(c.credited_revenue, 0.0) AS credited_revenue, coalesce(c.courses_sold, 0) AS courses_sold
+    FROM instructors i LEFT JOIN credited c ON i.teacher_id = c.teacher_id
+    LEFT JOIN leads l ON i.teacher_id = l.teacher_id)
+SELECT *, CAST(row_number() OVER (ORDER BY credited_revenue DESC, teacher_id) AS INTEGER) AS rank FROM joined
+"""

@@ -63,3 +63,12 @@ def category_enrollment_ranking(spark: SparkSession, data_dir: str) -> DataFrame
 def unsold_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: courses that never sold, and how many of them are paid."""
     return S.unsold_courses(read_table(spark, data_dir, "courses"), read_table(spark, data_dir, "purchases"))
+
+
+def instructor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor: credited sales and revenue, courses sold and courses led, ranked by revenue."""
+    return S.instructor_summary(
+        read_table(spark, data_dir, "purchases"),
+        read_table(spark, data_dir, "courses"),
+        read_table(spark, data_dir, "instructors"),
+    )

@@ -16,6 +16,7 @@ from conftest import assert_matches_sql
         (P.category_benchmarks, S.CATEGORY_BENCHMARKS_SQL),
         (P.category_enrollment_ranking, S.CATEGORY_ENROLLMENT_RANKING_SQL),
         (P.unsold_courses, S.UNSOLD_COURSES_SQL),
+        (P.instructor_summary, S.INSTRUCTOR_SUMMARY_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
