@@ -3,6 +3,7 @@
     python -m coursecast.cli list
     python -m coursecast.cli run build_category_summary /data/platform --show 20
     python -m coursecast.cli run score_proposals /data/platform --output /data/out/scores
+    python -m coursecast.cli run dashboard_kpis /data/platform --param 'categories=["Data Science"]' --show 1
 
 Jobs are the public functions of the ``plans`` and ``streaming`` modules that
 take (spark, data_dir).
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from coursecast.plans import analysis, catalog, profiling, quality, reports, scoring, summaries, training
@@ -36,6 +38,18 @@ def jobs() -> dict:
     return found
 
 
+def parse_params(items: list[str]) -> dict:
+    """NAME=VALUE pairs; values are JSON when they parse (lists, numbers), else text."""
+    params = {}
+    for item in items:
+        name, _, raw = item.partition("=")
+        try:
+            params[name] = json.loads(raw)
+        except json.JSONDecodeError:
+            params[name] = raw
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="coursecast")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--output", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default: the environment's")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="a job parameter; VALUE is read as JSON when it parses, else as text")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -60,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     from coursecast.session import build_session
 
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **parse_params(args.param))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

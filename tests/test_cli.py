@@ -13,3 +13,12 @@ def test_cli_runs_a_job(spark, sf_dir, tmp_path):
     out = tmp_path / "categories"
     assert cli.main(["run", "build_category_summary", sf_dir, "--output", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_cli_parameters(spark, sf_dir, tmp_path):
+    assert cli.parse_params(['categories=["A", "B"]', "k=3", "source=lasso"]) == {
+        "categories": ["A", "B"], "k": 3, "source": "lasso"}
+    out = tmp_path / "kpis"
+    assert cli.main(["run", "dashboard_kpis", sf_dir, "--param", "categories=[]", "--output", str(out)]) == 0
+    row = spark.read.parquet(str(out)).collect()[0]
+    assert row.courses == 0 and row.total_revenue == 0.0

@@ -218,3 +218,33 @@ def test_train_only_benchmarks_option(spark, sf_dir):
     for r in want:
         if r.course_category is not None:
             assert np.isclose(means[r.course_category], r.m)
+
+
+def test_unknown_category_and_heuristic_example(spark):
+    from coursecast.operators import decisions as D
+    bench = spark.createDataFrame([("Design", 1000.0, 165.0, 120.0)],
+                                  "course_category string, avg_revenue double, avg_enrollment double, avg_price double")
+    proposals = spark.createDataFrame(
+        [(1, "Design", "Beginner", 250.0, 25.0, 4.2, 8, 4.5, True, None),
+         (2, "Knitting", "Expert", 0.0, 25.0, 4.2, 8, 4.5, False, 40),
+         (3, None, "Beginner", 250.0, 25.0, None, 8, 4.5, True, None)],
+        "proposal_id long, course_category string, course_level string, course_price double, "
+        "course_duration double, course_rating double, years_of_experience int, teacher_rating double, "
+        "domain_match boolean, teacher_age int")
+    feats = {r.proposal_id: r for r in D.proposal_features(proposals, bench).collect()}
+    assert (feats[2].category_avg_revenue, feats[2].category_avg_enrollment, feats[2].category_avg_price) == (
+        35000.0, 165.0, 200.0)
+    assert (feats[2].course_type, feats[2].is_paid, feats[2].level_code, feats[2].teacher_age) == ("Free", 0, 1, 40)
+    assert feats[1].instructor_quality == 9.89 and feats[1].teacher_age == 0
+    heur = {r.proposal_id: r for r in D.heuristic_forecast(proposals, bench).collect()}
+    assert (heur[1].demand, heur[1].revenue) == (168, 42000.0)
+    assert heur[2].avg_enrollment == 165.0 and heur[2].revenue == 0.0
+    assert heur[3].demand is None and heur[3].revenue is None
+
+
+def test_scaling_applies_train_statistics(spark):
+    from coursecast.operators import features as FT
+    train = spark.createDataFrame([(1.0,), (3.0,)], "course_price double")
+    stats = {r.feature: (r.mean, r.scale) for r in FT.scaling_statistics(train, ["course_price"]).collect()}
+    mean, scale = stats["course_price"]
+    assert [(x - mean) / scale for x in (1.0, 3.0, 5.0)] == [-1.0, 1.0, 3.0]

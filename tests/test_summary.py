@@ -56,3 +56,12 @@ def test_unsold_course_keeps_zero_metrics(spark):
     out = {r.course_id: r for r in S.course_summary(courses, purchases, instructors).collect()}
     assert (out[2].enrollment_count, out[2].total_revenue, out[2].teacher_id) == (0, 0.0, None)
     assert (out[1].enrollment_count, out[1].total_revenue, out[1].teacher_name) == (1, 10.0, "T")
+
+
+def test_primary_teacher_with_text_ids(spark):
+    # ids as text compare as text: "10" sorts before "9", so it wins the tie
+    rows = [("7", "10"), ("7", "9"), ("7", "10"), ("7", "9")]
+    df = spark.createDataFrame(rows, "course_id string, teacher_id string").selectExpr(
+        "course_id", "teacher_id", "1 as transaction_id", "1.0 as amount")
+    got = [(r.teacher_id, r.sales) for r in S.primary_teacher(df).collect()]
+    assert got == [("10", 2)]
