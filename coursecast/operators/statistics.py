@@ -278,44 +278,84 @@ def measure_moments(summary: DataFrame, measures: Sequence[str] = MEASURES) -> d
 def zscores(summary: DataFrame, measures: Sequence[str] = MEASURES, key: str = "course_id") -> DataFrame:
     """(key, measure, z) for every course and measure; NULL for a NULL value or zero deviation."""
     moments = measure_moments(summary, measures)
-    entries = []
-    for m in measures:
-        mean, sd = moments[m]
+    return long_values(summary, measures, key=key).select(
+        key, "measure", _standardise(F.col("value"), moments).alias("z")
+    )
+
+
+def _standardise(x: Column, moments: dict[str, tuple[float, float]]) -> Column:
+    """z of a value of the row's measure, by the measure's mean and deviation (literals)."""
+    out = None
+    for m, (mean, sd) in moments.items():
         if mean is None or sd is None or sd == 0:
-            z = F.lit(None).cast("double")
-        else:
-            z = (F.col(m).cast("double") - F.lit(mean)) / F.lit(sd)
-        entries.append(F.struct(F.lit(m).alias("measure"), z.alias("z")))
-    return summary.select(F.col(key), F.inline(F.array(*entries)))
-
-
-def box_fences(z: DataFrame) -> DataFrame:
-    """Per measure: interpolated quartiles and the 1.5 IQR fences of the non-null z values."""
-    q = exact_quantiles(z, ["measure"], "z", [0.25, 0.5, 0.75], alias="_q")
-    q = q.select("measure", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    return q.withColumns({"fence_low": F.col("q1") - 1.5 * iqr, "fence_high": F.col("q3") + 1.5 * iqr})
-
-
-def box_stats(z: DataFrame) -> DataFrame:
-    """Quartiles, whiskers (furthest values inside the fences) and outlier counts per measure."""
-    fences = box_fences(z)
-    joined = z.where(F.col("z").isNotNull()).join(F.broadcast(fences), "measure")
-    inside_low = F.col("z") >= F.col("fence_low")
-    inside_high = F.col("z") <= F.col("fence_high")
-    return joined.groupBy("measure", "q1", "median", "q3").agg(
-        F.min(F.when(inside_low, F.col("z"))).alias("whisker_low"),
-        F.max(F.when(inside_high, F.col("z"))).alias("whisker_high"),
+            continue
+        z = (x - F.lit(mean)) / F.lit(sd)
+        out = F.when(F.col("measure") == m, z) if out is None else out.when(F.col("measure") == m, z)
+    return F.lit(None).cast("double") if out is None else out
+
+
+def box_fences(summary: DataFrame, measures: Sequence[str] = MEASURES) -> tuple[DataFrame, dict]:
+    """Per measure with a non-zero deviation: quartiles and 1.5 IQR fences of its values.
+
+    Standard scores are an increasing linear map of the values, so quartiles,
+    fences and the inside/outside test are taken on the values themselves and
+    mapped to scores at the end: the test then has no rounding from the map.
+    """
+    moments = measure_moments(summary, measures)
+    kept = [m for m in measures if moments[m][1] not in (None, 0)]
+    if not kept:
+        schema = "measure string, x1 double, x2 double, x3 double, fence_low double, fence_high double"
+        return summary.sparkSession.createDataFrame([], schema), moments
+    values = long_values(summary, kept, key=None).where(F.col("value").isNotNull())
+    q = exact_quantiles(values, ["measure"], "value", [0.25, 0.5, 0.75], alias="_q")
+    q = q.select("measure", F.col("_q")[0].alias("x1"), F.col("_q")[1].alias("x2"), F.col("_q")[2].alias("x3"))
+    iqr = F.col("x3") - F.col("x1")
+    fences = q.withColumns({"fence_low": F.col("x1") - 1.5 * iqr, "fence_high": F.col("x3") + 1.5 * iqr})
+    return fences, moments
+
+
+def box_stats(summary: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Quartiles, whiskers (furthest scores inside the fences) and outlier counts per measure."""
+    fences, moments = box_fences(summary, measures)
+    kept = [m for m in measures if moments[m][1] not in (None, 0)]
+    if not kept:
+        return summary.sparkSession.createDataFrame(
+            [], "measure string, q1 double, median double, q3 double, whisker_low double, whisker_high double, "
+                "outliers bigint")
+    values = long_values(summary, kept).where(F.col("value").isNotNull())
+    # one row per measure: a bounded side
+    joined = values.join(F.broadcast(fences), "measure")
+    inside_low = F.col("value") >= F.col("fence_low")
+    inside_high = F.col("value") <= F.col("fence_high")
+    grouped = joined.groupBy("measure", "x1", "x2", "x3").agg(
+        F.min(F.when(inside_low, F.col("value"))).alias("w_low"),
+        F.max(F.when(inside_high, F.col("value"))).alias("w_high"),
         F.count_if(~(inside_low & inside_high)).alias("outliers"),
     )
+    return grouped.select(
+        "measure",
+        _standardise(F.col("x1"), moments).alias("q1"),
+        _standardise(F.col("x2"), moments).alias("median"),
+        _standardise(F.col("x3"), moments).alias("q3"),
+        _standardise(F.col("w_low"), moments).alias("whisker_low"),
+        _standardise(F.col("w_high"), moments).alias("whisker_high"),
+        "outliers",
+    )
 
 
-def outlier_rows(z: DataFrame, key: str = "course_id") -> DataFrame:
-    """Rows whose z lies beyond the fences of its measure, with the side."""
-    fences = box_fences(z)
-    joined = z.where(F.col("z").isNotNull()).join(F.broadcast(fences), "measure")
-    side = F.when(F.col("z") < F.col("fence_low"), "low").when(F.col("z") > F.col("fence_high"), "high")
-    return joined.select(key, "measure", "z", side.alias("side")).where(F.col("side").isNotNull())
+def outlier_rows(summary: DataFrame, measures: Sequence[str] = MEASURES, key: str = "course_id") -> DataFrame:
+    """Rows whose score lies beyond the fences of its measure, with the side."""
+    fences, moments = box_fences(summary, measures)
+    kept = [m for m in measures if moments[m][1] not in (None, 0)]
+    if not kept:
+        key_type = summary.schema[key].dataType.simpleString()
+        return summary.sparkSession.createDataFrame([], f"{key} {key_type}, measure string, z double, side string")
+    values = long_values(summary, kept, key=key).where(F.col("value").isNotNull())
+    joined = values.join(F.broadcast(fences), "measure")
+    side = F.when(F.col("value") < F.col("fence_low"), "low").when(F.col("value") > F.col("fence_high"), "high")
+    return joined.select(key, "measure", _standardise(F.col("value"), moments).alias("z"), side.alias("side")).where(
+        F.col("side").isNotNull()
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -403,36 +443,39 @@ FROM long JOIN st ON long.measure = st.measure
 """
 )
 
-_FENCES_SQL = (
-    ZSCORES_SQL.replace("SELECT course_id, long.measure", "SELECT course_id, long.measure AS measure", 1)
+_VALUE_FENCES_SQL = (
+    """
+WITH summary AS ({summary}),
+long AS ("""
+    + _LONG_SQL
+    + """),
+st AS (SELECT measure, avg(value) AS m, stddev_pop(value) AS s FROM long GROUP BY measure),
+v AS (SELECT long.course_id, long.measure, long.value, m, s FROM long JOIN st ON long.measure = st.measure
+      WHERE long.value IS NOT NULL AND s > 0),
+q AS (SELECT measure, quantile_cont(value, 0.25) AS x1, quantile_cont(value, 0.5) AS x2,
+             quantile_cont(value, 0.75) AS x3
+      FROM v GROUP BY measure),
+f AS (SELECT *, x1 - 1.5 * (x3 - x1) AS lo, x3 + 1.5 * (x3 - x1) AS hi FROM q)"""
 )
 
 BOX_STATS_SQL = (
-    "WITH z AS ("
-    + _FENCES_SQL
-    + """),
-q AS (SELECT measure, quantile_cont(z, 0.25) AS q1, quantile_cont(z, 0.5) AS median,
-             quantile_cont(z, 0.75) AS q3
-      FROM z WHERE z IS NOT NULL GROUP BY measure),
-f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
-SELECT f.measure, q1, median, q3,
-       min(z) FILTER (WHERE z >= lo) AS whisker_low,
-       max(z) FILTER (WHERE z <= hi) AS whisker_high,
-       count(*) FILTER (WHERE z < lo OR z > hi) AS outliers
-FROM z JOIN f ON z.measure = f.measure WHERE z IS NOT NULL
-GROUP BY f.measure, q1, median, q3
+    _VALUE_FENCES_SQL
+    + """
+SELECT f.measure, (x1 - any_value(m)) / any_value(s) AS q1, (x2 - any_value(m)) / any_value(s) AS median,
+       (x3 - any_value(m)) / any_value(s) AS q3,
+       (min(value) FILTER (WHERE value >= lo) - any_value(m)) / any_value(s) AS whisker_low,
+       (max(value) FILTER (WHERE value <= hi) - any_value(m)) / any_value(s) AS whisker_high,
+       count(*) FILTER (WHERE value < lo OR value > hi) AS outliers
+FROM v JOIN f ON v.measure = f.measure
+GROUP BY f.measure, x1, x2, x3
 """
 )
 
 OUTLIER_ROWS_SQL = (
-    "WITH z AS ("
-    + _FENCES_SQL
-    + """),
-q AS (SELECT measure, quantile_cont(z, 0.25) AS q1, quantile_cont(z, 0.75) AS q3
-      FROM z WHERE z IS NOT NULL GROUP BY measure),
-f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
-SELECT course_id, z.measure, z, CASE WHEN z < lo THEN 'low' ELSE 'high' END AS side
-FROM z JOIN f ON z.measure = f.measure
-WHERE z < lo OR z > hi
+    _VALUE_FENCES_SQL
+    + """
+SELECT course_id, v.measure, (value - m) / s AS z, CASE WHEN value < lo THEN 'low' ELSE 'high' END AS side
+FROM v JOIN f ON v.measure = f.measure
+WHERE value < lo OR value > hi
 """
 )

@@ -89,9 +89,9 @@ def zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the standardised measures."""
-    return ST.box_stats(_zscores(spark, data_dir))
+    return ST.box_stats(materialize(spark, load_course_summary(spark, data_dir), "course_summary"))
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses beyond the box-plot fences, per measure."""
-    return ST.outlier_rows(_zscores(spark, data_dir))
+    return ST.outlier_rows(materialize(spark, load_course_summary(spark, data_dir), "course_summary"))
