@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.operators import profiling as P
@@ -41,11 +43,19 @@ def profile_platform_tables(spark: SparkSession, data_dir: str, output: str | No
     """Rows, columns, null cells and repeated rows per table.
 
     Writes the column profile, numeric description and value counts beside it.
+    The four outputs are independent, so they are written from four driver
+    threads and Spark runs their jobs side by side.
     """
     folder = run_folder(spark, "profile_platform_tables", output)
     tables = load_tables(spark, data_dir)
-    write_table(spark, _union([P.column_profile(tables[n], n) for n in PLATFORM_TABLES]), folder, "column_profile")
-    write_table(spark, P.describe_numeric(tables), folder, "describe_numeric")
-    write_table(spark, P.value_counts(tables), folder, "value_counts")
-    quality = _union([P.table_quality(tables[n], n) for n in PLATFORM_TABLES])
-    return write_table(spark, quality, folder, "table_quality")
+    outputs = {
+        "column_profile": lambda: _union([P.column_profile(tables[n], n) for n in PLATFORM_TABLES]),
+        "describe_numeric": lambda: P.describe_numeric(tables),
+        "value_counts": lambda: P.value_counts(tables),
+        "table_quality": lambda: _union([P.table_quality(tables[n], n) for n in PLATFORM_TABLES]),
+    }
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = {name: pool.submit(lambda n=name, build=build: write_table(spark, build(), folder, n))
+                   for name, build in outputs.items()}
+        written = {name: f.result() for name, f in futures.items()}
+    return written["table_quality"]

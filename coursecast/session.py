@@ -37,6 +37,9 @@ def cluster_settings(feed_bytes: int, cores: int, target_partition_bytes: int =
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        # stream state (course totals, daily category revenue) in RocksDB, off the JVM heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
 
