@@ -25,6 +25,9 @@ def test_no_python_evaluation(spark, sf_dir, job):
     plan = plan_of(spark, job(spark, sf_dir))
     for marker in ("EvalPython", "PythonUDF", "InPandas", "MapInArrow"):
         assert marker not in plan, marker
+    # no pairing of all rows with all rows
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan, marker
 
 
 def test_feed_scan_is_pruned_and_filtered(spark, sf_dir):
