@@ -117,8 +117,3 @@ def past_enrollment_count(enrollments: str | Column) -> Column:
 
 def revenue_per_enrollment(revenue: str | Column, enrollments: str | Column) -> Column:
     return round_half_even(col(revenue) / (col(enrollments) + F.lit(1e-5)), 2)
-
-
-def safe_divide(a: Column, b: Column) -> Column:
-    """a / b, NULL when b is 0 or NULL (no error under ANSI mode)."""
-    return F.try_divide(a, b)

@@ -248,3 +248,14 @@ def test_scaling_applies_train_statistics(spark):
     stats = {r.feature: (r.mean, r.scale) for r in FT.scaling_statistics(train, ["course_price"]).collect()}
     mean, scale = stats["course_price"]
     assert [(x - mean) / scale for x in (1.0, 3.0, 5.0)] == [-1.0, 1.0, 3.0]
+
+
+def test_fit_all_compares_named_models(planted):
+    X, y, df = planted
+    fitted = M.fit_all(df, "label", only=("linear", "ridge", "lasso"))
+    assert set(fitted) == {"linear", "ridge", "lasso"}
+    preds = M.predictions(fitted, df.withColumn("course_id", F.lit(1)).withColumn("is_test", F.lit(True)),
+                          "demand", "label")
+    metrics = {r.model: r for r in M.regression_metrics(preds).collect()}
+    assert metrics["linear"].r2 >= metrics["ridge"].r2 - 1e-9
+    assert all(0 <= m.mae <= m.rmse for m in metrics.values())
