@@ -259,3 +259,31 @@ def test_fit_all_compares_named_models(planted):
     metrics = {r.model: r for r in M.regression_metrics(preds).collect()}
     assert metrics["linear"].r2 >= metrics["ridge"].r2 - 1e-9
     assert all(0 <= m.mae <= m.rmse for m in metrics.values())
+
+
+def test_streamed_scores_equal_batch_scores(spark, sf_dir, bundle_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from coursecast.streaming import proposals as PS
+
+    table = pq.read_table(os.path.join(sf_dir, "proposals.parquet"))
+    staging, feed, out = tmp_path / "staging", tmp_path / "feed", tmp_path / "out"
+    staging.mkdir()
+    feed.mkdir()
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), staging / "a.parquet")
+    pq.write_table(table.slice(half), staging / "b.parquet")
+    bundle = T.load_bundle(spark, bundle_dir)
+
+    def run():
+        PS.start_scoring(spark, str(feed), bundle, str(out / "scores"), str(out / "checkpoint"),
+                         max_files_per_trigger=1).awaitTermination()
+
+    os.rename(staging / "a.parquet", feed / "a.parquet")
+    run()
+    run()  # a restart with nothing new adds nothing
+    os.rename(staging / "b.parquet", feed / "b.parquet")
+    run()
+    streamed = PS.scored_table(spark, str(out / "scores")).orderBy("proposal_id").collect()
+    batch = SC.score_proposals(spark, sf_dir, bundle_dir=bundle_dir).orderBy("proposal_id").collect()
+    assert streamed == batch
