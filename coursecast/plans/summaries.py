@@ -13,8 +13,28 @@ from coursecast.operators import summary as S
 from coursecast.sources.tables import read_table
 
 
+# Session setting naming a stored course summary that jobs read instead of rebuilding it.
+STORED_SUMMARY_CONF = "coursecast.courseSummary.path"
+
+
+def use_stored_summary(spark: SparkSession, path: str | None) -> None:
+    """Make the session's jobs read the course summary stored at ``path`` (``None`` to rebuild again).
+
+    A deployment builds the summary once (``build_course_summary(..., output=path)``)
+    and points every report, statistic and training run at it, so the purchase
+    feed is aggregated once per refresh rather than once per query.
+    """
+    if path:
+        spark.conf.set(STORED_SUMMARY_CONF, path)
+    else:
+        spark.conf.unset(STORED_SUMMARY_CONF)
+
+
 def load_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The course summary built from the folder's courses, purchases and instructors."""
+    """The course summary: the stored one the session names, else built from the folder's tables."""
+    stored = spark.conf.get(STORED_SUMMARY_CONF, None)
+    if stored:
+        return spark.read.parquet(stored).select(*S.SUMMARY_FIELDS)
     return S.course_summary(
         read_table(spark, data_dir, "courses"),
         read_table(spark, data_dir, "purchases"),

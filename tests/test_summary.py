@@ -65,3 +65,19 @@ def test_primary_teacher_with_text_ids(spark):
         "course_id", "teacher_id", "1 as transaction_id", "1.0 as amount")
     got = [(r.teacher_id, r.sales) for r in S.primary_teacher(df).collect()]
     assert got == [("10", 2)]
+
+
+def test_jobs_can_read_a_stored_summary(spark, sf_dir, tmp_path):
+    stored = str(tmp_path / "summary")
+    P.build_course_summary(spark, sf_dir, output=stored)
+    fresh = sorted(P.build_category_summary(spark, sf_dir).collect())
+    P.use_stored_summary(spark, stored)
+    try:
+        plan = spark._jvm.PythonSQLUtils.explainString(
+            P.build_category_summary(spark, sf_dir)._jdf.queryExecution(), "simple")
+        assert "purchases.parquet" not in plan
+        assert sorted(P.build_category_summary(spark, sf_dir).collect()) == fresh
+    finally:
+        P.use_stored_summary(spark, None)
+    assert "purchases.parquet" in spark._jvm.PythonSQLUtils.explainString(
+        P.build_category_summary(spark, sf_dir)._jdf.queryExecution(), "simple")
