@@ -172,6 +172,18 @@ def poisson_one(u: Column, kmax: int = 12) -> Column:
     return expr.otherwise(F.lit(kmax))
 
 
+def bootstrap_weights(df: DataFrame, key: str, replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """Every row once per replicate it is drawn in, with its Poisson(1) weight ``wt`` (> 0).
+
+    The weight of a row in replicate r depends only on (seed, r, key), so a
+    replicate is the same however the rows are partitioned or ordered.
+    """
+    rep = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
+    h = F.xxhash64(F.lit(seed), F.col("rep"), F.col(key))
+    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
+    return rep.withColumn("wt", poisson_one(u)).where(F.col("wt") > 0)
+
+
 def trend_band(df: DataFrame, x: str = "course_duration", y: str = "enrollment_count", key: str = "course_id",
                replicates: int = 1000, points: int = 100, level: float = 0.95, seed: int = 42) -> DataFrame:
     """Bootstrap confidence band of the least-squares line at evenly spaced x values.
@@ -184,10 +196,7 @@ def trend_band(df: DataFrame, x: str = "course_duration", y: str = "enrollment_c
     used = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(key), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")
     )
-    rep = used.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("rep"))
-    h = F.xxhash64(F.lit(seed), F.col("rep"), F.col(key))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-    weighted = rep.withColumn("wt", poisson_one(u)).where(F.col("wt") > 0)
+    weighted = bootstrap_weights(used, key, replicates, seed)
     sums = weighted.groupBy("rep").agg(
         F.sum("wt").alias("sw"),
         F.sum(F.col("wt") * F.col("x")).alias("sx"),

@@ -139,3 +139,32 @@ def test_exact_quantiles_match_percentile(spark, n, one_task):
     assert set(got) == set(want)
     for g in want:
         assert np.allclose(got[g], want[g], rtol=0, atol=1e-12)
+
+
+def test_trend_band_matches_brute_force(spark):
+    # made-up courses: a noisy line with repeated durations
+    rng = np.random.default_rng(3)
+    x = np.round(rng.uniform(1, 60, size=40) * 2) / 2
+    y = np.round(100 + 0.8 * x + rng.normal(scale=10, size=40))
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                               "course_id long, course_duration double, enrollment_count double")
+    band = ST.trend_band(df, replicates=200, points=11).toPandas().sort_values("point")
+    weights = ST.bootstrap_weights(df.selectExpr("course_id", "course_duration AS x", "enrollment_count AS y"),
+                                   "course_id", replicates=200).toPandas()
+    grid = np.linspace(x.min(), x.max(), 11)
+    curves = []
+    for _, g in weights.groupby("rep"):
+        w, gx_, gy = g["wt"].to_numpy(float), g["x"].to_numpy(), g["y"].to_numpy()
+        mx, my = np.average(gx_, weights=w), np.average(gy, weights=w)
+        sxx = np.sum(w * (gx_ - mx) ** 2)
+        if sxx <= 1e-12 * np.sum(w * gx_ * gx_):
+            continue
+        b = np.sum(w * (gx_ - mx) * (gy - my)) / sxx
+        curves.append(my - b * mx + b * grid)
+    curves = np.array(curves)
+    assert np.allclose(band["low"], np.percentile(curves, 2.5, axis=0), rtol=1e-9)
+    assert np.allclose(band["high"], np.percentile(curves, 97.5, axis=0), rtol=1e-9)
+    slope, intercept = np.polyfit(x, y, 1)
+    assert np.allclose(band["fit"], intercept + slope * grid, rtol=1e-9)
+    # the weights average about one draw per row and replicate
+    assert 0.9 < weights["wt"].sum() / (40 * 200) < 1.1
