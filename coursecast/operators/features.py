@@ -323,3 +323,36 @@ counted AS (SELECT feature, value, count(*) AS count FROM long GROUP BY feature,
 SELECT *, CAST(row_number() OVER (PARTITION BY feature ORDER BY count DESC, value) AS INTEGER) AS rank FROM counted
 """
 )
+
+
+def _design_matrix_sql() -> str:
+    numeric = "\n    UNION ALL ".join(
+        f"SELECT course_id, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM f" for c in NUMERIC_FEATURES
+    )
+    vocab = "\n    UNION ALL ".join(
+        f"SELECT '{c}' AS col, v, row_number() OVER (ORDER BY v) AS pos "
+        f"FROM (SELECT DISTINCT {c} AS v FROM f WHERE {c} IS NOT NULL)"
+        for c in CATEGORICAL_FEATURES
+    )
+    onehot = "\n    UNION ALL ".join(
+        f"SELECT f.course_id, vocab.col || '_' || vocab.v AS feature, "
+        f"CASE WHEN f.{c} = vocab.v THEN 1.0 ELSE 0.0 END AS value "
+        f"FROM f JOIN vocab ON vocab.col = '{c}' AND vocab.pos > 1"
+        for c in CATEGORICAL_FEATURES
+    )
+    return (
+        "WITH summary AS ({summary}),\n"
+        "feat AS (" + COURSE_FEATURES_SQL.replace("WITH summary AS ({summary}),", "WITH summary AS ({summary}),", 1)
+        + "),\n"
+        "f AS (SELECT s.course_id, s.course_price, s.course_duration, s.course_rating, s.years_of_experience,\n"
+        "             s.teacher_rating, feat.category_avg_revenue, feat.category_avg_enrollment,\n"
+        "             feat.category_avg_price, feat.instructor_quality, s.teacher_age, feat.is_paid,\n"
+        "             feat.expertise_match, feat.level_code, s.course_category, feat.price_band,\n"
+        "             feat.duration_bucket, feat.rating_tier, feat.experience_bucket, s.course_type\n"
+        "      FROM summary s JOIN feat ON s.course_id = feat.course_id),\n"
+        "vocab AS (" + vocab + ")\n"
+        + numeric + "\nUNION ALL " + onehot
+    )
+
+
+DESIGN_MATRIX_SQL = _design_matrix_sql()
