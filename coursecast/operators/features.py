@@ -214,19 +214,27 @@ def test_size(n: int, fraction: float) -> int:
     return math.ceil(Fraction(str(fraction)) * n)
 
 
+def split_order(seed: int, key: str) -> Column:
+    """A seeded pseudo-random order key: the MD5 of "seed:key" as 32 hex digits."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
+
+
 def split_train_test(rows: DataFrame, fraction: float = 0.2, seed: int = 42, key: str = "course_id",
                      buckets_bits: int = 16) -> DataFrame:
     """Adds ``is_test``: exactly ceil(fraction x n) rows, chosen by a seeded hash of the key.
 
-    Rows are ordered by ``xxhash64(seed, key)`` (then key) and the first ones are
-    the test rows. The order depends only on the seed and the key, never on
-    partitioning or row order. Instead of one global sort, rows are counted per
-    hash bucket (the top ``buckets_bits`` bits; a uniform hash keeps buckets
-    small), the bucket holding the cut is found from those counts, and rows are
-    ranked only inside their bucket.
+    Rows are ordered by MD5("seed:key") (then key) and the first ones are the
+    test rows. The order depends only on the seed and the key, never on
+    partitioning or row order, and any SQL engine with MD5 can reproduce it.
+    Instead of one global sort, rows are counted per hash bucket (the first
+    ``buckets_bits`` bits; a uniform hash keeps buckets small), the bucket
+    holding the cut is found from those counts, and rows are ranked only inside
+    their bucket.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    hashed = rows.withColumns({"_h": h, "_b": F.shiftright(h, 64 - buckets_bits)})
+    h = split_order(seed, key)
+    digits = buckets_bits // 4
+    bucket = F.conv(F.substring(h, 1, digits), 16, 10).cast("long")
+    hashed = rows.withColumns({"_h": h, "_b": bucket})
     counts = hashed.groupBy("_b").count().orderBy("_b").collect()
     n = sum(r["count"] for r in counts)
     k = test_size(n, fraction)
@@ -356,3 +364,23 @@ def _design_matrix_sql() -> str:
 
 
 DESIGN_MATRIX_SQL = _design_matrix_sql()
+
+
+def _training_rows_sql() -> str:
+    complete = " AND ".join(f"f.{c} IS NOT NULL" for c in NUMERIC_FEATURES)
+    return DESIGN_MATRIX_SQL.split("\nvocab AS (")[0] + (
+        f"\nrows AS (SELECT f.* FROM f JOIN summary s ON f.course_id = s.course_id "
+        f"WHERE s.enrollment_count > 0 AND {complete}),\n"
+        "ranked AS (SELECT rows.*, row_number() OVER (ORDER BY md5(concat('42', ':', CAST(course_id AS VARCHAR))), "
+        "course_id) AS pos, count(*) OVER () AS n FROM rows),\n"
+        "split AS (SELECT *, pos <= ceil(n * 0.2) AS is_test FROM ranked)\n"
+    )
+
+
+SPLIT_TRAIN_TEST_SQL = _training_rows_sql() + "SELECT course_id, is_test FROM split"
+
+STANDARDIZE_FEATURES_SQL = _training_rows_sql() + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, "
+    f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS scale FROM split WHERE NOT is_test"
+    for c in SCALED_FEATURES
+)

@@ -19,6 +19,8 @@ SUMMARY = S.COURSE_SUMMARY_SQL
         (A.course_features, FT.COURSE_FEATURES_SQL),
         (A.feature_band_counts, FT.FEATURE_BAND_COUNTS_SQL),
         (A.design_matrix, FT.DESIGN_MATRIX_SQL),
+        (A.split_train_test, FT.SPLIT_TRAIN_TEST_SQL),
+        (A.standardize_features, FT.STANDARDIZE_FEATURES_SQL),
         (A.enrollment_revenue_histograms, ST.HISTOGRAMS_SQL),
         (A.density_curves, ST.DENSITY_CURVES_SQL),
         (A.duration_trend_line, ST.TREND_LINE_SQL),
