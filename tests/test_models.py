@@ -287,3 +287,18 @@ def test_streamed_scores_equal_batch_scores(spark, sf_dir, bundle_dir, tmp_path)
     streamed = PS.scored_table(spark, str(out / "scores")).orderBy("proposal_id").collect()
     batch = SC.score_proposals(spark, sf_dir, bundle_dir=bundle_dir).orderBy("proposal_id").collect()
     assert streamed == batch
+
+
+def test_fit_gap_report_laws(spark, bundle_dir):
+    gap = spark.read.parquet(os.path.join(bundle_dir, "fit_gap")).toPandas()
+    assert len(gap) == 10
+    assert (gap[["train_mae", "test_mae"]] >= 0).all().all()
+    assert (gap[["train_r2", "test_r2"]] <= 1).all().all()
+    assert np.allclose(gap["r2_gap"], gap["train_r2"] - gap["test_r2"])
+
+
+def test_load_or_train_trains_once(spark, sf_dir, tmp_path):
+    folder = str(tmp_path / "bundle")
+    first = {r.part: r.action for r in T.load_or_train_models(spark, sf_dir, bundle_dir=folder).collect()}
+    again = {r.part: r.action for r in T.load_or_train_models(spark, sf_dir, bundle_dir=folder).collect()}
+    assert set(first.values()) == {"trained"} and set(again.values()) == {"loaded"}

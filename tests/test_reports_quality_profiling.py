@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Row
@@ -153,3 +155,35 @@ def test_merge_integrity_matches_sql(spark, odd_dir):
 def test_ingest_matches_sql(spark, odd_dir, tmp_path):
     from coursecast.plans import catalog as CP
     assert_matches_sql(CP.ingest_platform_tables(spark, odd_dir, str(tmp_path)), PO.INGEST_SQL, odd_dir)
+
+
+def test_approx_describe_quartiles_within_rank_bounds(spark, odd_dir):
+    got = {(r.table_name, r.column_name): r for r in PP.approx_describe_numeric(spark, odd_dir).collect()}
+    con = duck(odd_dir)
+    for (table, column), r in got.items():
+        values = sorted(v for (v,) in con.sql(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall())
+        n = len(values)
+        assert r["count"] == n and r.min == values[0] and r.max == values[-1]
+        assert math.isclose(r.mean, sum(values) / n, rel_tol=1e-9)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert v in values
+            lo = values.index(v)
+            hi = n - 1 - values[::-1].index(v)
+            # some copy of v sits within 1% of n of the target rank
+            target = q * n
+            assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_preview_rows_are_first_by_key(spark, odd_dir):
+    rows = RP.preview_rows(spark, odd_dir, n=3).collect()
+    by_table = {}
+    for r in rows:
+        by_table.setdefault(r.table_name, []).append(r)
+    assert set(by_table) == {"learners", "instructors", "courses", "purchases"}
+    con = duck(odd_dir)
+    for table, key in (("learners", "user_id"), ("instructors", "teacher_id"), ("courses", "course_id")):
+        got = sorted(by_table[table], key=lambda r: r.position)
+        assert [r.position for r in got] == [1, 2, 3]
+        want = [str(k) for (k,) in con.sql(f"SELECT {key} FROM {table} ORDER BY {key} LIMIT 3").fetchall()]
+        assert [r.first_key for r in got] == want
+        assert all(len(r.row_text.split("\t")) == len(con.sql(f"SELECT * FROM {table} LIMIT 1").columns) for r in got)
