@@ -1,0 +1 @@
+"""Column expressions shared by every job: bands, codes, flags, rounding and white space."""

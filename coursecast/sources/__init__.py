@@ -1,0 +1 @@
+"""Inputs: declared table schemas and typed loading, and spreadsheet workbooks."""
