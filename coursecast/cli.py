@@ -51,6 +51,7 @@ def parse_params(items: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run a job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="coursecast")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -85,6 +85,8 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Settings:
+    """All rule and model settings together."""
+
     decisions: DecisionRules = field(default_factory=DecisionRules)
     heuristic: HeuristicRules = field(default_factory=HeuristicRules)
     form: FormLimits = field(default_factory=FormLimits)

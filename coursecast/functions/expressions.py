@@ -26,6 +26,7 @@ EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from its name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -44,6 +45,7 @@ def strip_lower(c: str | Column) -> Column:
 
 
 def price_band(price: str | Column) -> Column:
+    """Free (= 0), Budget (<= 100), Mid-Tier (<= 300), else Premium."""
     p = col(price)
     return (
         F.when(p == 0, PRICE_BANDS[0])
@@ -54,6 +56,7 @@ def price_band(price: str | Column) -> Column:
 
 
 def duration_bucket(hours: str | Column) -> Column:
+    """Short (< 15 h), Medium (< 30 h), Long (< 45 h), else Extensive."""
     h = col(hours)
     return (
         F.when(h < 15, DURATION_BUCKETS[0])
@@ -64,6 +67,7 @@ def duration_bucket(hours: str | Column) -> Column:
 
 
 def rating_tier(rating: str | Column) -> Column:
+    """Below Average (< 2.5), Average (< 3.5), Good (< 4.5), else Top Rated."""
     r = col(rating)
     return (
         F.when(r < 2.5, RATING_TIERS[0])
@@ -74,6 +78,7 @@ def rating_tier(rating: str | Column) -> Column:
 
 
 def experience_bucket(years: str | Column) -> Column:
+    """Junior (<= 4 years), Mid-Level (<= 8), else Senior."""
     y = col(years)
     return (
         F.when(y <= 4, EXPERIENCE_BUCKETS[0])
@@ -83,6 +88,7 @@ def experience_bucket(years: str | Column) -> Column:
 
 
 def level_code(level: str | Column) -> Column:
+    """Beginner 1, Intermediate 2, Advanced 3 (exact text), anything else the default."""
     lv = col(level)
     expr = F.when(F.lit(False), F.lit(0))
     for name, code in LEVEL_CODES.items():
@@ -116,4 +122,5 @@ def past_enrollment_count(enrollments: str | Column) -> Column:
 
 
 def revenue_per_enrollment(revenue: str | Column, enrollments: str | Column) -> Column:
+    """Revenue over (enrollments + 0.00001), 2 decimals half to even."""
     return round_half_even(col(revenue) / (col(enrollments) + F.lit(1e-5)), 2)

@@ -155,6 +155,7 @@ def clean_email(c: Column) -> Column:
 
 
 def clean_gender(c: Column) -> Column:
+    """The sheet's gender value a spelling stands for, else NULL."""
     key = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     known = F.create_map(*[x for k, v in GENDERS.items() for x in (F.lit(k), F.lit(v))])
     return known[key]

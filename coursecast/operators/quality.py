@@ -54,6 +54,7 @@ def delivery_order() -> Column:
 
 
 def unpack_delivery(struct_col: str) -> list[Column]:
+    """The purchase columns out of a delivery struct."""
     return [F.col(struct_col).getField(c).alias(c) for c in PURCHASE_FIELDS]
 
 

@@ -106,6 +106,7 @@ PLATFORM_TABLES = ("learners", "instructors", "courses", "purchases")
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a table folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

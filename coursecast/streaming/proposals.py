@@ -34,6 +34,7 @@ def start_scoring(spark: SparkSession, source: str, bundle: Bundle, table: str,
 
 
 def scored_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored scores of every batch."""
     return spark.read.parquet(table).drop("batch_id")
 
 
