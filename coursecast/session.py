@@ -107,9 +107,19 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on any file system Hadoop can reach."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on the cluster's default or any other Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a directory, on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

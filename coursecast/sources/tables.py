@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from coursecast.session import path_exists
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -122,9 +124,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema; a missing file is an error."""
+    """Read one table with its declared schema; a missing file is an error.
+
+    Paths are resolved by Hadoop, so a folder on the cluster's default file
+    system needs no scheme.
+    """
     path = table_path(data_dir, name)
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"input table {name!r} not found at {path}")
     schema = schema or SCHEMAS[name]
     return nan_to_null(spark.read.schema(schema).parquet(path))
@@ -132,7 +138,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
 
 def load_tables(spark: SparkSession, data_dir: str, names=PLATFORM_TABLES) -> dict[str, DataFrame]:
     """Load several tables at once; every one must exist."""
-    missing = [n for n in names if not os.path.exists(table_path(data_dir, n)) and "://" not in data_dir]
+    missing = [n for n in names if not path_exists(spark, table_path(data_dir, n))]
     if missing:
         raise FileNotFoundError(f"input tables missing from {data_dir}: {', '.join(missing)}")
     return {name: read_table(spark, data_dir, name) for name in names}

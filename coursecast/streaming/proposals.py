@@ -44,6 +44,6 @@ def streaming_score_proposals(spark: SparkSession, data_dir: str, bundle_dir: st
     bundle, _ = load_or_train(spark, data_dir, bundle_dir)
     folder = run_folder(spark, "streaming_score_proposals", output)
     table = os.path.join(folder, "scored_proposals")
-    start_scoring(spark, stream_path(data_dir, "proposals"), bundle, table, os.path.join(folder, "_checkpoint")
+    start_scoring(spark, stream_path(spark, data_dir, "proposals"), bundle, table, os.path.join(folder, "_checkpoint")
                   ).awaitTermination()
     return scored_table(spark, table)
