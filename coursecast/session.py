@@ -123,3 +123,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is a directory, on any Hadoop file system."""
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (none when it does not exist), on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (its parent folders too), on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()
