@@ -18,6 +18,9 @@ from __future__ import annotations
 
 import json
 import os
+import struct
+from collections import ChainMap
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +30,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coursecast.llm.common import slices
+from coursecast.llm.common import LOWER, UPPER, slices, text_bytes
 
 SHARD_BYTES = 64 << 20  # of text, about
 BATCH_BYTES = 4 << 20  # of text tokenized at once
-CACHED_WORDS = 400_000  # word encodings that a Python worker remembers
+CACHED_WORDS = 600_000  # word encodings that a Python worker remembers
 FINGERPRINT_SEED = 1 << 20
+TAIL = ".,;:!?"
+TAIL_BYTES = TAIL.encode()
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -127,37 +132,99 @@ def pack_shard(number: int, payload: list[bytes], kind: str, keys: np.ndarray, n
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file; where white space separates tokens, each word once.
+    """Encodes texts with a tokenizer file, remembering the words it has seen.
 
-    Tokenizers that drop white space encode a text as the encodings of its words,
-    one after the other, so frequent words are looked up instead.
+    A tokenizer that drops white space encodes a text as the encodings of its
+    words, one after the other. If it also lower-cases and parts letters from the
+    punctuation after them, a word is encoded without that punctuation, and one of
+    plain letters goes straight to the tokenizer's model. Whether these hold is
+    tested on the tokenizer; where they don't, whole texts or words are encoded.
     """
 
     def __init__(self, tokenizer_json: str, kind: str, end_id: int):
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), kind
         self.end, self.words = np.array([end_id], kind).tobytes(), {}
+        self.endings: dict[str, bool] = {}
         probe = "One two,  THREE's\n\tfour "
         self.by_word = self._ids(probe) == [i for word in probe.split() for i in self._ids(word)] and not self._ids(" \n")
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.by_word &= not any(len(str(token.content).split()) != 1 for token in added)
+        self.by_letters = self.by_word and self._takes_letters_alone() and not any(str(token.content).isalpha() for token in added)
+
+    def _takes_letters_alone(self) -> bool:
+        normalizer, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or parts is None or normalizer.normalize_str(UPPER + LOWER) != LOWER + LOWER:
+            return False
+        return [part for part, _ in parts.pre_tokenize_str(LOWER + TAIL)] == [LOWER, TAIL] and self._ids(LOWER) == self._letters(LOWER)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _packed(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _ends_in_letter(self, word: bytes) -> bool:
+        """Whether a word still ends in a letter once it is normalized."""
+        if word[-1:] < b"\x80":
+            return word[-1:].isalpha()
+        last = word.decode()[-1]
+        if last not in self.endings:
+            self.endings[last] = self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha()
+        return self.endings[last]
+
+    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of words that are not remembered."""
+        if not self.by_letters:
+            return dict(zip(words, self._packed([word.decode() for word in words])))
+        found: dict[bytes, bytes] = {b"": b""}
+        stems = {}
+        for word in words:
+            stem = word.rstrip(TAIL_BYTES)
+            if self._ends_in_letter(stem):
+                stems[word] = stem.lower() if stem.isascii() else stem
+        pieces = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items()), *(words - stems.keys())}
+        pieces.difference_update(self.words, found)
+        plain = {piece for piece in pieces if piece.isalpha()}  # of bytes, letters are A to Z only
+        units = [(piece, piece.decode()) for piece in plain]
+        texts = {piece: piece.decode() for piece in pieces - plain}
+        letters = [piece for piece, text in texts.items() if text.isalpha()]
+        normal = self.tokenizer.normalizer.normalize_str(" ".join(map(texts.get, letters)))
+        parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        if len(parts) == len(letters):  # else some letter isn't one any more when normalized
+            units += [(piece, part) for piece, (part, _) in zip(letters, parts)]
+        tokenize, code = self.tokenizer.model.tokenize, "H" if self.kind == "<u2" else "I"
+        for piece, unit in units:
+            ids = [token.id for token in tokenize(unit)]
+            found[piece] = struct.pack(f"<{len(ids)}{code}", *ids)
+        other = [piece for piece in texts if piece not in found]
+        found.update(zip(other, self._packed([texts[piece] for piece in other])))
+        known = ChainMap(found, self.words).__getitem__
+        for word, stem in stems.items():
+            found[word] = known(stem) + known(word[len(stem) :])
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed ids of each text with the end id."""
         if not self.by_word:
-            return [ids + self.end for ids in self._packed(texts)]
-        split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.words})
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = {}
-            new = list({word for words in split for word in words})
-        self.words.update(zip(new, self._packed(new)))
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+            return [ids + self.end for ids in self._packed([text.decode() for text in texts])]
+        split = [text.split() for text in texts]  # at ASCII white space
+        new = self._new_words({word for words in split for word in words if word not in self.words})
+        full = len(self.words) + len(new) > CACHED_WORDS
+        self.words.update(new)
+        found = [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
+        if full:  # the frequent words are known by now
+            for word in new:
+                del self.words[word]
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, kind: str, end_id: int) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(tokenizer_json, kind, end_id)
 
 
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -173,11 +240,11 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
 
     def shards(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, payload, keys, nulls = Encoder(tokenizer_json, kind, end_id), [], [], 0
+        encoder, payload, keys, nulls = _encoder(tokenizer_json, kind, end_id), [], [], 0
         for batch in batches:
             key, lengths = batch.column(0), pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
             for start, stop in slices(lengths, BATCH_BYTES):
-                payload += encoder.encode(batch.column(1)[start:stop].to_pylist())
+                payload += encoder.encode(text_bytes(batch.column(1)[start:stop]))
             nulls += key.null_count
             keys.append(key.fill_null(0).to_numpy(zero_copy_only=False))
         if payload:
