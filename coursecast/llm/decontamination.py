@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.llm.common import slices
+from coursecast.llm.common import slices, text_bytes
 
 GRAM = 12  # bytes of a short sequence
 FILTER_BITS = 23
 STEP = 8  # bytes between the windows that are tested for shared sequences
 LEAST_ITEM = 24  # bytes; shorter items would be found by chance
 PIECE = 4 << 20
-WALKS, TABLES, SAMPLED = 8, 4, 5
+WALKS, TABLES, SAMPLED = 4, 8, 5
+WINDOWS = 1 << 15  # walked at once
 
 
 def normalized(text: bytes) -> bytes:
@@ -54,6 +55,12 @@ def least_edits(item: bytes, text: bytes) -> int:
     return best
 
 
+def may_match(item: bytes, text: bytes, edits: int) -> bool:
+    """False if more than ``edits`` are needed for sure: each edit breaks at most five sequences of five bytes."""
+    there = {text[i : i + 5] for i in range(len(text) - 4)}
+    return sum(item[i : i + 5] in there for i in range(len(item) - 4)) >= len(item) - 4 - 5 * edits
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """A filter slot for the sequence that starts at each byte."""
     count = len(data) - GRAM + 1
@@ -79,39 +86,50 @@ class BenchmarkIndex:
     known: np.ndarray  # filter slots of the items' short sequences
     sizes: dict[int, tuple[np.ndarray, np.ndarray]]  # window length -> sorted keys and their items
 
-    def candidates(self, text: bytes, data: np.ndarray, hits: np.ndarray) -> set[tuple[int, int]]:
-        """(item, start) of the windows of a text that meet an item."""
-        found, sums = set(), np.concatenate([[0], np.cumsum(hits)])
+    def candidates(self, data: np.ndarray) -> np.ndarray:
+        """(start, item) of the windows that meet an item, in texts joined by line feeds."""
+        hits = self.known[_grams(data)]
+        sums = np.concatenate([[0], np.cumsum(hits)])
+        found = [np.zeros((0, 2), np.int64)]
+        if not sums[-1]:
+            return found[0]
+        begins = np.arange(0, len(hits), STEP)
         for size, (keys, items) in self.sizes.items():
-            ends = np.minimum(np.arange(0, max(len(data) - size // 2, 1), STEP) + size - GRAM + 1, len(hits))
-            begins = np.arange(len(ends)) * STEP
-            near = begins[sums[np.maximum(ends, 0)] - sums[np.minimum(begins, len(hits))] >= self.shared * (size - GRAM + 1)]
-            if not len(near):
-                continue
+            shared = sums[np.minimum(begins + size - GRAM + 1, len(hits))] - sums[begins]
+            near = begins[shared >= self.shared * (size - GRAM + 1)]
             starts = np.unique((near[:, None] + np.arange(-STEP, STEP)).ravel())
             starts = starts[(starts >= 0) & (starts < len(data))]
-            starts = starts[(starts == 0) | (data[np.maximum(starts, 1) - 1] == 32)]  # where words start
-            for at in range(0, len(starts), 4096):
-                own = walk_keys(data, starts[at : at + 4096], size)
+            starts = starts[(starts == 0) | (data[np.maximum(starts, 1) - 1] <= 32)]  # where words start
+            for at in range(0, len(starts), WINDOWS):
+                own = walk_keys(data, starts[at : at + WINDOWS], size)
                 left, right = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                for window, table in zip(*np.nonzero(right > left)):
-                    for item in items[left[window, table] : right[window, table]].tolist():
-                        found.add((item, int(starts[at + window])))
-        return found
-
-    def search(self, text: bytes, data: np.ndarray, hits: np.ndarray) -> dict[int, int]:
-        """Item numbers found in a text and their edits."""
-        edits: dict[int, int] = {}
-        for item, start in sorted(self.candidates(text, data, hits)):
-            if edits.get(item) == 0:
+                window, table = np.nonzero(right > left)
+                count = (right - left)[window, table]
+                places = np.arange(count.sum()) + np.repeat(left[window, table] - np.cumsum(count) + count, count)
+                found.append(np.stack([np.repeat(starts[at + window], count), items[places]], axis=1))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+        """(text number, item number, edits) of the items found in normalized texts."""
+        data = np.frombuffer(b"\n".join(texts), np.uint8)
+        begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        met = self.candidates(data)
+        edits: dict[tuple[int, int], int] = {}
+        for number, start, item in zip((np.searchsorted(begins, met[:, 0], "right") - 1).tolist(), *met.T.tolist()):
+            if edits.get((number, item)) == 0:
                 continue
-            wanted = self.texts[item]
+            wanted, at = self.texts[item], start - int(begins[number])
             room = int(self.most_edits * len(wanted))
-            window = text[max(0, start - room) : start + len(wanted) + 2 * room]
-            count = 0 if wanted in window else least_edits(wanted, window)
+            window = texts[number][max(0, at - room) : at + len(wanted) + 2 * room]
+            if wanted in window:
+                count = 0
+            elif may_match(wanted, window, room):
+                count = least_edits(wanted, window)
+            else:
+                continue
             if count <= room:
-                edits[item] = min(count, edits.get(item, count))
-        return edits
+                edits[number, item] = min(count, edits.get((number, item), count))
+        return [(number, item, count) for (number, item), count in edits.items()]
 
 
 def walk_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -119,13 +137,14 @@ def walk_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     random = np.random.default_rng(size)
     steps = 2 * size
     padded, keys = np.concatenate([data, np.zeros(1, np.uint8)]), []
+    last = np.minimum(starts + size, len(data))
     for walk in range(WALKS):
         moves = random.integers(0, 2, (steps, 256), np.int64)
         places = np.sort(random.choice(steps, (TABLES, SAMPLED), replace=False), axis=1)
         factors = random.integers(1, 1 << 62, (TABLES, SAMPLED)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
         wanted = {int(p): (t, k) for t in range(TABLES) for k, p in enumerate(places[t])}
         own = np.full((TABLES, len(starts)), walk, np.uint64)
-        at, last = starts.astype(np.int64), np.minimum(starts + size, len(data))
+        at = starts.astype(np.int64)
         for step in range(max(wanted) + 1):
             byte = padded[np.where(at < last, at, len(data))]
             if step in wanted:
@@ -138,14 +157,14 @@ def walk_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def build_index(items: list[tuple[int, str]], most_edits: float = 0.2, shared: float = 0.2) -> BenchmarkIndex:
+def build_index(items: list[tuple[int, str]], most_edits: float = 0.1, shared: float = 0.2) -> BenchmarkIndex:
     """An index of (id, text) items; ``shared`` is the part of short sequences a window must have in common."""
     texts = [normalized((text or "").encode()) for _, text in items]
     known, sizes = np.zeros(1 << FILTER_BITS, bool), {}
     for number, text in enumerate(texts):
         if len(text) >= LEAST_ITEM:
             known[_grams(np.frombuffer(text, np.uint8))] = True
-            size = round(1.2 ** np.floor(np.log(len(text)) / np.log(1.2)))  # items of about one length share a window
+            size = int(1.3 ** np.floor(np.log(len(text)) / np.log(1.3)))  # items of about one length share a window
             sizes.setdefault(size, []).append(number)
     tables = {}
     for size, numbers in sizes.items():
@@ -156,7 +175,7 @@ def build_index(items: list[tuple[int, str]], most_edits: float = 0.2, shared: f
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.2, block: int = 50_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 50_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
 ) -> DataFrame:
     """(``doc_id``, ``item_id``, ``edits``) for every document and benchmark item that stands in it.
 
@@ -183,18 +202,10 @@ def find_leaks(
 
 
 def _search_batch(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
-    texts = [normalized(text or b"") for text in batch.column(1).cast(pa.binary()).to_pylist()]
-    lengths, rows = np.fromiter(map(len, texts), np.int64, len(texts)), []
-    for first, stop in slices(lengths, PIECE):
-        data = np.frombuffer(b"\n".join(texts[first:stop]), np.uint8)
-        hits, at = index.known[_grams(data)], 0
-        for number in range(first, stop):
-            size = int(lengths[number])
-            own = hits[at : max(at + size - GRAM + 1, at)]
-            if own.any():
-                edits = index.search(texts[number], data[at : at + size], own)
-                rows += [(batch.column(0)[number].as_py(), index.ids[item], count) for item, count in edits.items()]
-            at += size + 1
+    texts, rows = [normalized(text) for text in text_bytes(batch.column(1))], []
+    for first, stop in slices(np.fromiter(map(len, texts), np.int64, len(texts)), PIECE):
+        found = index.search(texts[first:stop])
+        rows += [(batch.column(0)[first + number].as_py(), index.ids[item], edits) for number, item, edits in found]
     columns = zip(*rows) if rows else ([], [], [])
     return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["doc_id", "item_id", "edits"])
 
