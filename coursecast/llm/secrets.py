@@ -87,7 +87,8 @@ def fit_random_strings(docs: DataFrame, most_documents: int = 10_000, odds: floa
     for letters in RANDOM_SETS:
         own = SYMBOLS[np.frombuffer(letters, np.uint8)]
         pairs[1][np.ix_(own, own)] += 4000 / len(letters) ** 2
-    pairs += 0.05
+    followers = pairs.sum(1, keepdims=True) + 0.5  # a character hardly seen is followed like any other
+    pairs += 3 * followers / followers.sum(2, keepdims=True)
     chances = pairs / pairs.sum(2, keepdims=True)
     return RandomStrings(np.log(chances[1] / chances[0]).ravel(), float(np.log(odds)))
 
