@@ -105,7 +105,7 @@ def measures_long(tables: dict[str, DataFrame], measures=NUMERIC_MEASURES) -> Da
     return out.where(F.col("value").isNotNull())
 
 
-def _describe(values: DataFrame, quartiles: DataFrame | None, rounding: bool, approx=None) -> DataFrame:
+def _describe(values: DataFrame, quartiles: DataFrame | None, rounding: bool, measures, approx=None) -> DataFrame:
     aggs = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -115,7 +115,11 @@ def _describe(values: DataFrame, quartiles: DataFrame | None, rounding: bool, ap
     ]
     if approx is not None:
         aggs.append(approx.alias("_q"))
-    stats = values.groupBy("table_name", "column_name").agg(*aggs)
+    listed = [(table, column) for table, columns in measures.items() for column in columns]
+    stats = values.sparkSession.createDataFrame(listed, "table_name string, column_name string").join(
+        values.groupBy("table_name", "column_name").agg(*aggs), ["table_name", "column_name"], "left"
+    )  # a measure without values has a row too
+    stats = stats.withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
     if quartiles is not None:
         # one row per measure on both sides
         stats = stats.join(quartiles.select("table_name", "column_name", "_q"), ["table_name", "column_name"], "left")
@@ -141,7 +145,7 @@ def describe_numeric(tables: dict[str, DataFrame], measures=NUMERIC_MEASURES) ->
     """
     values = measures_long(tables, measures)
     quartiles = exact_quantiles(values, ["table_name", "column_name"], "value", [0.25, 0.5, 0.75], alias="_q")
-    return _describe(values, quartiles, rounding=True)
+    return _describe(values, quartiles, True, measures)
 
 
 def approx_describe_numeric(
@@ -154,7 +158,7 @@ def approx_describe_numeric(
     count / 10000 of the exact one.
     """
     quartiles = F.percentile_approx(F.col("value"), [0.25, 0.5, 0.75], accuracy)
-    return _describe(measures_long(tables, measures), None, rounding=False, approx=quartiles)
+    return _describe(measures_long(tables, measures), None, False, measures, quartiles)
 
 
 def value_counts(tables: dict[str, DataFrame], columns=COUNTED_COLUMNS) -> DataFrame:

@@ -27,7 +27,7 @@ def validate_purchases(spark: SparkSession, data_dir: str, output: str | None =
     flagged = Q.validate_purchases(read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "courses"))
     path = os.path.join(folder, "purchases_checked")
     flagged.write.mode("overwrite").partitionBy("is_valid").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(flagged.schema).parquet(path)  # an empty feed leaves no file to infer from
     return stored.select(*Q.PURCHASE_FIELDS, F.col("is_valid").cast("boolean").alias("is_valid"), "reason")
 
 

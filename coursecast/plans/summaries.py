@@ -7,34 +7,17 @@ the folder holding the platform tables (``courses.parquet``, ``purchases.parquet
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursecast.operators import summary as S
+from coursecast.plans.outputs import run_folder
 from coursecast.sources.tables import read_table
 
 
-# Session setting naming a stored course summary that jobs read instead of rebuilding it.
-STORED_SUMMARY_CONF = "coursecast.courseSummary.path"
-
-
-def use_stored_summary(spark: SparkSession, path: str | None) -> None:
-    """Make the session's jobs read the course summary stored at ``path`` (``None`` to rebuild again).
-
-    A deployment builds the summary once (``build_course_summary(..., output=path)``)
-    and points every report, statistic and training run at it, so the purchase
-    feed is aggregated once per refresh rather than once per query.
-    """
-    if path:
-        spark.conf.set(STORED_SUMMARY_CONF, path)
-    else:
-        spark.conf.unset(STORED_SUMMARY_CONF)
-
-
 def load_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The course summary: the stored one the session names, else built from the folder's tables."""
-    stored = spark.conf.get(STORED_SUMMARY_CONF, None)
-    if stored:
-        return spark.read.parquet(stored).select(*S.SUMMARY_FIELDS)
+    """The course summary built from the folder's tables."""
     return S.course_summary(
         read_table(spark, data_dir, "courses"),
         read_table(spark, data_dir, "purchases"),
@@ -43,16 +26,14 @@ def load_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_course_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One row per catalogue course with enrollments, revenue and primary instructor.
+    """Write one row per catalogue course with enrollments, revenue and primary instructor.
 
-    When ``output`` is given the table is written there as Parquet and the
-    returned frame reads it back.
+    The table goes to ``output``, which must not exist yet, or to a new folder for
+    this run, so a refresh leaves the table of the last one whole.
     """
-    summary = load_course_summary(spark, data_dir)
-    if output:
-        summary.write.mode("overwrite").parquet(output)
-        return spark.read.parquet(output)
-    return summary
+    path = output or os.path.join(run_folder(spark, "build_course_summary"), "course_summary")
+    load_course_summary(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def build_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,3 +188,12 @@ def test_preview_rows_are_first_by_key(spark, odd_dir):
         want = [str(k) for (k,) in con.sql(f"SELECT {key} FROM {table} ORDER BY {key} LIMIT 3").fetchall()]
         assert [r.first_key for r in got] == want
         assert all(len(r.row_text.split("\t")) == len(con.sql(f"SELECT * FROM {table} LIMIT 1").columns) for r in got)
+
+
+def test_empty_tables_describe_every_measure(spark, sf_dir, tmp_path):
+    for name in ("purchases", "courses", "instructors", "learners"):
+        spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet")).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (PP.describe_numeric, PP.approx_describe_numeric):
+        rows = job(spark, str(tmp_path)).collect()
+        assert len(rows) == 7 and all(r["count"] == 0 and r["mean"] is None and r["p50"] is None for r in rows)
+    assert QP.validate_purchases(spark, str(tmp_path)).count() == 0

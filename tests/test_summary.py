@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import Row
 
@@ -67,17 +69,10 @@ def test_primary_teacher_with_text_ids(spark):
     assert got == [("10", 2)]
 
 
-def test_jobs_can_read_a_stored_summary(spark, sf_dir, tmp_path):
+def test_course_summary_of_each_folder_is_its_own(spark, sf_dir, odd_dir, tmp_path):
     stored = str(tmp_path / "summary")
-    P.build_course_summary(spark, sf_dir, output=stored)
-    fresh = sorted(P.build_category_summary(spark, sf_dir).collect())
-    P.use_stored_summary(spark, stored)
-    try:
-        plan = spark._jvm.PythonSQLUtils.explainString(
-            P.build_category_summary(spark, sf_dir)._jdf.queryExecution(), "simple")
-        assert "purchases.parquet" not in plan
-        assert sorted(P.build_category_summary(spark, sf_dir).collect()) == fresh
-    finally:
-        P.use_stored_summary(spark, None)
-    assert "purchases.parquet" in spark._jvm.PythonSQLUtils.explainString(
-        P.build_category_summary(spark, sf_dir)._jdf.queryExecution(), "simple")
+    count = P.build_course_summary(spark, sf_dir, output=stored).count()
+    assert P.build_course_summary(spark, odd_dir).count() == spark.read.parquet(os.path.join(odd_dir, "courses.parquet")).count()
+    with pytest.raises(Exception, match="(?i)exists"):  # a stored table is never overwritten
+        P.build_course_summary(spark, odd_dir, output=stored)
+    assert spark.read.parquet(stored).count() == count
