@@ -1,15 +1,20 @@
-"""Keeping stored tables current: catalogue edits and monthly purchase batches.
+"""Keeping stored tables current: catalogue edits, spellings and monthly purchase batches.
 
-Both are upserts written as new versions of a Parquet table. The winning edit per
+Edits and batches are upserts written as new versions of a Parquet table. The winning edit per
 course and the per-course batch totals come out of grouped aggregations (with
 map-side partial results), never out of a sort of the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from coursecast.functions.expressions import EDGE_WHITESPACE, LEVEL_CODES, strip_lower
 from coursecast.sources.tables import COURSE_COLUMNS
 
 COURSE_VALUE_FIELDS = tuple(COURSE_COLUMNS.fieldNames())
@@ -39,6 +44,57 @@ def apply_course_revisions(courses: DataFrame, revisions: DataFrame) -> DataFram
     return untouched.unionByName(edited)
 
 
+COURSE_TYPES = ("Free", "Paid")
+
+
+@F.pandas_udf(StringType())
+def composed(texts: pd.Series) -> pd.Series:
+    """Unicode NFC form, which Spark has no function for; NULL stays NULL."""
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def _known_spelling(column: str, names: tuple[str, ...]) -> Column:
+    """The listed name a text spells up to case and outer white space, else the text itself."""
+    spelled = F.col(column)
+    for name in names:
+        spelled = F.when(strip_lower(column) == name.lower(), F.lit(name)).otherwise(spelled)
+    return spelled
+
+
+def category_spellings(courses: DataFrame) -> DataFrame:
+    """For each category text its standard spelling: the most frequent among those alike.
+
+    Texts are alike when their NFC forms without outer white space are equal in
+    lower case. Only distinct texts with their counts are normalised and compared.
+    """
+    texts = courses.where(F.col("course_category").isNotNull()).groupBy("course_category").count()
+    forms = texts.select("course_category", "count", composed("course_category").alias("_nfc")).select(
+        "course_category", "count", F.regexp_replace("_nfc", EDGE_WHITESPACE, "").alias("_form")
+    )
+    totals = forms.groupBy("_form").agg(F.sum("count").alias("_n"))
+    alike = Window.partitionBy(F.lower("_form")).orderBy(F.col("_n").desc(), "_form")
+    standard = totals.select("_form", F.first("_form").over(alike).alias("standard_category"))
+    return forms.join(standard, "_form").select("course_category", "standard_category")
+
+
+def standardize_catalogue(courses: DataFrame) -> DataFrame:
+    """The courses with one spelling per category, type and level, and ``is_changed``.
+
+    Types and levels other than the known ones stay as they are, and so does NULL.
+    """
+    spellings = category_spellings(courses).withColumnRenamed("course_category", "_text")
+    standard = {
+        "course_category": F.col("standard_category"),
+        "course_type": _known_spelling("course_type", COURSE_TYPES),
+        "course_level": _known_spelling("course_level", tuple(LEVEL_CODES)),
+    }
+    changed = F.lit(False)
+    for column, value in standard.items():
+        changed = changed | ~F.col(column).eqNullSafe(value)
+    joined = courses.join(spellings, courses["course_category"] == spellings["_text"], "left")
+    return joined.withColumn("is_changed", changed).withColumns(standard).drop("_text", "standard_category")
+
+
 def month_key(ts: str = "recorded_at"):
     """The calendar month of a timestamp as text, e.g. 2024-03."""
     return F.date_format(F.col(ts), "yyyy-MM")
@@ -94,6 +150,27 @@ SELECT course_id, course_name, course_category, course_type, course_level, cours
 FROM wins WHERE NOT is_deleted
 """
 
+STANDARDIZE_CATALOGUE_SQL = r"""
+WITH forms AS (
+    SELECT course_id, regexp_replace(nfc_normalize(course_category),
+                                     '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g') AS form,
+           lower(regexp_replace(course_type, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g')) AS t,
+           lower(regexp_replace(course_level, '^[\s\x{000B}\x{0085}\p{Z}]+|[\s\x{000B}\x{0085}\p{Z}]+$', '', 'g')) AS l
+    FROM courses),
+best AS (
+    SELECT lower(form) AS key, form FROM forms WHERE form IS NOT NULL GROUP BY form
+    QUALIFY row_number() OVER (PARTITION BY lower(form) ORDER BY count(*) DESC, form) = 1),
+done AS (
+    SELECT c.course_id, b.form AS course_category,
+           CASE t WHEN 'free' THEN 'Free' WHEN 'paid' THEN 'Paid' ELSE c.course_type END AS course_type,
+           CASE l WHEN 'beginner' THEN 'Beginner' WHEN 'intermediate' THEN 'Intermediate'
+                  WHEN 'advanced' THEN 'Advanced' ELSE c.course_level END AS course_level
+    FROM courses c JOIN forms f USING (course_id) LEFT JOIN best b ON lower(f.form) = b.key)
+SELECT d.*, d.course_category IS DISTINCT FROM c.course_category OR d.course_type IS DISTINCT FROM c.course_type
+            OR d.course_level IS DISTINCT FROM c.course_level AS is_changed
+FROM done d JOIN courses c USING (course_id)
+"""
+
 INCREMENTAL_SUMMARY_SQL = """
 SELECT course_id, count(transaction_id) AS enrollment_count, coalesce(sum(amount), 0.0) AS total_revenue,
        max(recorded_at) AS last_recorded_at, count(DISTINCT strftime(recorded_at, '%Y-%m')) AS batches

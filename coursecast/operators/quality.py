@@ -73,6 +73,17 @@ def dedupe_purchases(purchases: DataFrame) -> DataFrame:
     return grouped.select(*unpack_delivery("_row"), "deliveries")
 
 
+def latest_sales(purchases: DataFrame) -> DataFrame:
+    """One sale per non-null transaction id, with the columns the course summary needs.
+
+    The latest recorded row counts, ties to the greatest amount, course and instructor.
+    """
+    columns = ("recorded_at", "amount", "course_id", "teacher_id")
+    latest = F.max(F.struct(*columns)).alias("_row")
+    grouped = purchases.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(latest)
+    return grouped.select("transaction_id", "_row.*")
+
+
 def proposal_reason(limits: FormLimits = DEFAULTS.form) -> Column:
     """The first form limit a proposal breaks, else NULL; a NULL value fails its check."""
 

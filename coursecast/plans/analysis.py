@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursecast.config import DEFAULTS
 from coursecast.operators import features as FT
+from coursecast.operators import insights as IN
 from coursecast.operators import statistics as ST
 from coursecast.operators import summary as S
 from coursecast.plans.outputs import materialize, run_folder, write_table
 from coursecast.plans.summaries import load_course_summary
+from coursecast.sources.tables import read_table
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +97,47 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Courses beyond the box-plot fences, per measure."""
     return ST.outlier_rows(materialize(spark, load_course_summary(spark, data_dir), "course_summary"))
+
+
+def category_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and price band: courses, mean enrollments and revenue, and the best band."""
+    return IN.category_price_response(_enriched(spark, data_dir))
+
+
+def instructor_match_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course results by the instructor's domain match and experience."""
+    return IN.instructor_match_impact(_enriched(spark, data_dir))
+
+
+def recommend_instructors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k strongest instructors in each proposal's field."""
+    return IN.recommend_instructors(read_table(spark, data_dir, "proposals"), read_table(spark, data_dir, "instructors"), k)
+
+
+def _first_courses(df: DataFrame, n: int) -> DataFrame:
+    """The first n rows by course id with their position from 1."""
+    # the window sees these n rows only
+    return df.orderBy("course_id").limit(n).withColumn(
+        "position", F.row_number().over(Window.orderBy("course_id")).cast("int")
+    )
+
+
+def preview_course_features(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The features of the first n courses, computed over the whole catalogue and feed."""
+    return _first_courses(_enriched(spark, data_dir), n).select(
+        "position", "course_id", "course_name", "course_category", "price_band", "instructor_quality",
+        "expertise_match", "revenue_per_enrollment", "category_avg_revenue", "past_enrollment_count",
+    )
+
+
+def preview_training_matrix(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The predictors of the first n training courses in long form, scaled as the models see them."""
+    settings = DEFAULTS.models
+    enriched = materialize(spark, _enriched(spark, data_dir), "enriched_summary")
+    split = FT.split_train_test(FT.training_rows(enriched), settings.test_fraction, settings.seed)
+    train = materialize(spark, split.where(~F.col("is_test")), "train_rows")
+    first = _first_courses(train, n)
+    values = FT.design_matrix_long(first, FT.fit_vocabulary(enriched)).join(first.select("course_id", "position"), "course_id")
+    scaled = values.join(FT.scaling_statistics(train), "feature", "left")  # one row per scaled predictor
+    value = F.when(F.col("scale").isNotNull(), (F.col("value") - F.col("mean")) / F.col("scale")).otherwise(F.col("value"))
+    return scaled.select("position", "course_id", "feature", value.alias("value"))
