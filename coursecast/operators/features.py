@@ -253,6 +253,22 @@ def split_train_test(rows: DataFrame, fraction: float = 0.2, seed: int = 42, key
     return ranked.withColumn("is_test", is_test).drop("_h", "_b", "_r")
 
 
+def assign_folds(rows: DataFrame, folds: int = 5, seed: int = 42, key: str = "course_id", buckets: int = 1 << 16) -> DataFrame:
+    """Adds ``fold``, 0 to folds - 1: the position in the seeded order, modulo the number of folds.
+
+    Sizes differ by at most one. The position is the number of rows in earlier hash
+    buckets plus the rank in the row's own, so no task sorts more than a bucket.
+    """
+    hashed = rows.withColumn("_h", split_order(seed, key))
+    hashed = hashed.withColumn("_b", F.conv(F.substring("_h", 1, 8), 16, 10).cast("long") % buckets)
+    sizes = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # at most ``buckets`` rows in this window
+    before = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", key))
+    fold = ((F.col("_before") + rank - 1) % folds).cast("int")
+    return hashed.join(F.broadcast(before), "_b").withColumn("fold", fold).drop("_h", "_b", "_before")
+
+
 # ---------------------------------------------------------------------------
 # Scaling
 

@@ -77,7 +77,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        folder = configured.removeprefix("file:")
+        folder = configured
     else:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -102,9 +102,10 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
 
 
-def data_key(data_dir: str) -> str:
-    """A short stable name for a table folder, used to keep one bundle per folder."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+def data_key(spark: SparkSession, data_dir: str) -> str:
+    """A short stable name for a table folder, whichever way its path is written."""
+    path, fs = _hadoop_path(spark, data_dir)
+    return hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:16]
 
 
 def _hadoop_path(spark: SparkSession, path: str):

@@ -98,7 +98,7 @@ def bundle_dir(spark, sf_dir):
 
 
 def test_training_bundle_and_leaderboard(spark, bundle_dir):
-    board = spark.read.parquet(os.path.join(bundle_dir, "leaderboard")).toPandas()
+    board = T.bundle_table(spark, bundle_dir, "leaderboard").toPandas()
     assert len(board) == 10
     assert set(board["model"]) == {"linear", "ridge", "lasso", "forest", "boosting"}
     assert (board["mae"] >= 0).all() and (board["mae"] <= board["rmse"] + 1e-9).all() and (board["r2"] <= 1).all()
@@ -118,16 +118,16 @@ def test_lasso_on_the_course_matrix_is_optimal(spark, sf_dir, bundle_dir):
     bundle = T.load_bundle(spark, bundle_dir)
     model = bundle.demand_model
     _lasso_kkt(X, y, model.coefficients.toArray(), model.intercept, tol=1e-3)
-    drivers = spark.read.parquet(os.path.join(bundle_dir, "lasso_drivers")).toPandas().sort_values("rank")
+    drivers = T.bundle_table(spark, bundle_dir, "lasso_drivers").toPandas().sort_values("rank")
     assert list(drivers["feature"]) == list(drivers.sort_values(["abs_coefficient", "feature"],
                                                                  ascending=[False, True])["feature"])
 
 
 def test_importances_and_top_drivers(spark, bundle_dir):
-    imp = spark.read.parquet(os.path.join(bundle_dir, "importances")).toPandas()
+    imp = T.bundle_table(spark, bundle_dir, "importances").toPandas()
     for c in ("forest_importance", "boosting_importance"):
         assert (imp[c] >= 0).all() and np.isclose(imp[c].sum(), 1.0)
-    top = M.top_drivers(spark.read.parquet(os.path.join(bundle_dir, "importances")), "boosting_importance", 5)
+    top = M.top_drivers(T.bundle_table(spark, bundle_dir, "importances"), "boosting_importance", 5)
     scores = [r.score for r in top.orderBy("rank").collect()]
     assert len(scores) == 5 and scores == sorted(scores, reverse=True)
 
@@ -290,7 +290,7 @@ def test_streamed_scores_equal_batch_scores(spark, sf_dir, bundle_dir, tmp_path)
 
 
 def test_fit_gap_report_laws(spark, bundle_dir):
-    gap = spark.read.parquet(os.path.join(bundle_dir, "fit_gap")).toPandas()
+    gap = T.bundle_table(spark, bundle_dir, "fit_gap").toPandas()
     assert len(gap) == 10
     assert (gap[["train_mae", "test_mae"]] >= 0).all().all()
     assert (gap[["train_r2", "test_r2"]] <= 1).all().all()
@@ -302,3 +302,63 @@ def test_load_or_train_trains_once(spark, sf_dir, tmp_path):
     first = {r.part: r.action for r in T.load_or_train_models(spark, sf_dir, bundle_dir=folder).collect()}
     again = {r.part: r.action for r in T.load_or_train_models(spark, sf_dir, bundle_dir=folder).collect()}
     assert set(first.values()) == {"trained"} and set(again.values()) == {"loaded"}
+
+
+def test_a_stopped_training_run_leaves_the_bundle_in_use(spark, sf_dir, tmp_path, monkeypatch):
+    from dataclasses import replace
+
+    from coursecast.config import DEFAULTS
+
+    folder = str(tmp_path / "bundle")
+    summary = T.course_summary_of(spark, sf_dir)
+    quick = replace(DEFAULTS.models, models=("linear", "lasso"), revenue_model="linear")
+    T.train_and_save(spark, summary, folder, quick)
+    assert T.missing_parts(spark, folder) == []
+    assert T.bundle_table(spark, folder, "importances").count() == 0
+    before = T.load_bundle(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        def stop(*args):
+            raise RuntimeError("stopped")
+        patch.setattr(M, "fit_gap", stop)
+        T.train_and_save(spark, summary, folder, replace(quick, demand_model="linear"))
+    after = T.load_bundle(spark, folder)
+    assert (after.path, after.demand_name) == (before.path, "lasso")
+    with pytest.raises(ValueError):
+        T.train_and_save(spark, summary, folder, replace(quick, revenue_model="boosting"))
+
+
+def test_folds_are_even_and_repeatable(spark):
+    from coursecast.operators import features as FT
+
+    ids = spark.range(1003).withColumnRenamed("id", "course_id")
+    folds = {r.course_id: r.fold for r in FT.assign_folds(ids, buckets=16).collect()}
+    assert sorted(list(folds.values()).count(f) for f in range(5)) == [200, 200, 201, 201, 201]
+    again = FT.assign_folds(ids.repartition(7), buckets=16).collect()
+    assert folds == {r.course_id: r.fold for r in again}
+
+
+def test_cross_validation_predicts_every_course_once(spark, sf_dir):
+    from dataclasses import replace
+
+    from coursecast.config import DEFAULTS
+    from coursecast.plans import evaluation as EV
+
+    quick = replace(DEFAULTS.models, models=("linear", "ridge", "lasso"))
+    summary = T.course_summary_of(spark, sf_dir)
+    scores = EV.cross_validate(spark, summary, quick)
+    rows = scores.collect()
+    assert {(r.target, r.model) for r in rows} == {(t, m) for t in ("demand", "revenue") for m in quick.models}
+    assert all(0 <= r.mean_mae <= r.mean_rmse and r.mean_r2 <= 1 for r in rows)
+    assert sorted(r["rank"] for r in rows) == [1, 1, 2, 2, 3, 3]
+
+
+def test_forecast_gaps_agree_with_the_leaderboard(spark, sf_dir, bundle_dir):
+    from coursecast.plans import evaluation as EV
+
+    gaps = EV.catalogue_forecast_gaps(spark, sf_dir, bundle_dir).cache()
+    assert gaps.count() == T.course_summary_of(spark, sf_dir).count()
+    test = gaps.join(T.bundle_table(spark, bundle_dir, "split").where("is_test"), "course_id")
+    assert test.where("is_train").count() == 0
+    mean = test.agg(F.avg(F.abs("demand_gap")).alias("demand"), F.avg(F.abs("revenue_gap")).alias("revenue")).first()
+    for r in T.bundle_table(spark, bundle_dir, "leaderboard").where("selected").collect():
+        assert abs(mean[r.target] - r.mae) < 0.006
