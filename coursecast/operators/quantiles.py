@@ -1,23 +1,10 @@
 """Exact interpolated quantiles without holding a whole group in one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-buffer, so a group of a billion distinct values lands whole in one task. This
-computes the same numbers in passes whose memory stays bounded:
-
-1. a mergeable quantile sketch (``percentile_approx``) brackets each needed
-   order statistic between two values whose ranks straddle it;
-2. one aggregation counts, per group, the values below each bracket;
-3. the values inside a bracket are counted per distinct value (ties fold in
-   the map-side partial aggregation, so a value repeated a billion times is one
-   row), and a running count over those few distinct values, ordered, finds the
-   exact order statistics, which are then interpolated.
-
-Brackets are checked against the counts. One that missed (possible only for
-small groups, where the sketch is nearly exact anyway) is retried with the
-group's whole value range, which for such a group is small.
-
-When every group holds at most ``ONE_TASK_VALUES`` values (checked with one
-counting pass), Spark's exact ``percentile`` is bounded and used directly.
+buffer, so a group of a billion distinct values lands whole in one task. Here the
+distinct values with their counts are sorted over many tasks instead: each range
+of values knows how many lie in the ranges before it, so every task finds the
+ranks of its own values, and the few wanted ones are picked out.
 """
 
 from __future__ import annotations
@@ -27,125 +14,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# at most this many groups are broadcast to the values; more are joined by shuffle
-BROADCAST_GROUPS = 100_000
-# groups up to this many values are small enough for Spark's one-buffer exact percentile
-ONE_TASK_VALUES = 1_000_000
-
-
-def _resolve(values: DataFrame, bounds: DataFrame, groups: list[str], probs: Sequence[float],
-             small: bool) -> DataFrame:
-    """Per group and probability index ``_i``: the quantile ``_q`` (NULL where a bracket missed)."""
-    side = F.broadcast(bounds) if small else bounds
-    joined = values.join(side, groups)
-    v = F.col("_v")
-    n_probs = len(probs)
-    # pass 2: values below each bracket, and the group size
-    below = joined.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.count_if(v < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(n_probs)]
-    )
-    below = below.select(
-        *groups,
-        "_n",
-        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f"_below{i}").alias("_below"))
-                           for i in range(n_probs)])),
-    )
-    # pass 3: distinct values inside each bracket with their counts
-    inside = joined.select(
-        *groups,
-        F.inline(
-            F.filter(
-                F.array(*[F.struct(F.lit(i).alias("_i"), v.alias("_v"),
-                                   ((v >= F.col(f"_lo{i}")) & (v <= F.col(f"_hi{i}"))).alias("_in"))
-                          for i in range(n_probs)]),
-                lambda e: e["_in"],
-            )
-        ),
-    ).groupBy(*groups, "_i", "_v").agg(F.count(F.lit(1)).alias("_k"))
-    # the running count runs over the distinct in-bracket values of one group and bracket
-    w = Window.partitionBy(*groups, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_end", F.sum("_k").over(w)).withColumn("_start", F.col("_end") - F.col("_k"))
-    p = F.element_at(F.array(*[F.lit(float(x)) for x in probs]), (F.col("_i") + 1).cast("int"))
-    pos = p * (F.col("_n") - 1)
-    k0 = F.floor(pos) - F.col("_below")
-    k1 = F.ceil(pos) - F.col("_below")
-    located = ranked.join(below, [*groups, "_i"]).groupBy(*groups, "_i", "_n", "_below").agg(
-        F.max(F.when((F.col("_start") <= k0) & (k0 < F.col("_end")), F.col("_v"))).alias("_v0"),
-        F.max(F.when((F.col("_start") <= k1) & (k1 < F.col("_end")), F.col("_v"))).alias("_v1"),
-        F.first(pos).alias("_pos"),
-    )
-    r0, r1 = F.floor("_pos"), F.ceil("_pos")
-    q = F.when(r0 == r1, F.col("_v0")).otherwise((r1 - F.col("_pos")) * F.col("_v0") + (F.col("_pos") - r0) * F.col("_v1"))
-    found = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
-    # brackets without any value inside leave no row here; the caller treats them as missed
-    return located.select(*groups, "_i", "_n", F.when(found, q).alias("_q"))
+from coursecast.session import checkpoint_dir
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = 10000, alias: str = "quantiles", one_task_values: int | None = None
-                    ) -> DataFrame:
+                    alias: str = "quantiles") -> DataFrame:
     """Per group: ``count`` and an array of quantiles at ``probs``.
 
     Each quantile interpolates linearly between the order statistics around
     position p x (count - 1), counting from 0, as Spark's ``percentile`` does.
     NULL values are ignored; groups without values are absent.
     """
+    checkpoint_dir(df.sparkSession)
     groups = list(groups)
-    n_probs = len(probs)
     values = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    largest = values.groupBy(*groups).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= (ONE_TASK_VALUES if one_task_values is None else one_task_values):
-        # every group is small: one buffer per group is bounded, and one pass suffices
-        return values.groupBy(*groups).agg(
-            F.count(F.lit(1)).alias("count"),
-            F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs])).alias(alias),
-        )
-    return _bracketed(values, groups, probs, accuracy, alias)
-
-
-def _bracketed(values: DataFrame, groups: list[str], probs: Sequence[float], accuracy: int, alias: str
-               ) -> DataFrame:
-    """The two-pass path for groups too large for one buffer."""
-    n_probs = len(probs)
-    eps = 2.0 / accuracy
-    edges: list[float] = []
-    for p in probs:
-        edges += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edges, accuracy).alias("_e"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
-    )
-    bounds = sketch.select(
+    counts = values.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_k"))
+    # the checkpoint fixes which range a value lies in, also when an executor is lost
+    placed = counts.repartitionByRange(*groups, "_v").withColumn("_range", F.spark_partition_id()).checkpoint()
+    # one row per range in these windows
+    group = Window.partitionBy(*groups)
+    sizes = placed.groupBy(*groups, "_range").agg(F.sum("_k").alias("_size")).select(
         *groups,
-        "_n",
-        "_min",
-        "_max",
-        *[F.col("_e")[2 * i].alias(f"_lo{i}") for i in range(n_probs)],
-        *[F.col("_e")[2 * i + 1].alias(f"_hi{i}") for i in range(n_probs)],
-    ).cache()
-    # one row per group: broadcast only when the count proves it small
-    small = bounds.count() <= BROADCAST_GROUPS
-    wanted = bounds.select(*groups, "_n", F.explode(F.sequence(F.lit(0), F.lit(n_probs - 1))).alias("_i"))
-    narrow = bounds.drop("_n", "_min", "_max")
-    first = wanted.join(_resolve(values, narrow, groups, probs, small).drop("_n"), [*groups, "_i"], "left").cache()
-    missed = first.where(F.col("_q").isNull())
-    if missed.limit(1).count() == 0:
-        result = first
-    else:
-        retry_groups = missed.select(*groups).distinct()
-        whole = bounds.join(retry_groups, groups, "left_semi").select(
-            *groups,
-            *[F.col("_min").alias(f"_lo{i}") for i in range(n_probs)],
-            *[F.col("_max").alias(f"_hi{i}") for i in range(n_probs)],
-        )
-        retried = _resolve(values, whole, groups, probs, small).drop("_n")
-        result = first.join(retry_groups, groups, "left_anti").unionByName(
-            wanted.join(retry_groups, groups, "left_semi").join(retried, [*groups, "_i"], "left")
-        )
-    out = result.groupBy(*groups).agg(
-        F.first("_n").alias("count"),
-        F.array_sort(F.collect_list(F.struct("_i", "_q"))).alias("_qs"),
+        "_range",
+        (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"),
+        F.sum("_size").over(group).alias("_n"),
     )
-    return out.select(*groups, "count", F.transform("_qs", lambda s: s["_q"]).alias(alias))
+    in_range = Window.partitionBy(*groups, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.withColumn("_upto", F.sum("_k").over(in_range)).join(sizes, [*groups, "_range"])
+    end = F.col("_before") + F.col("_upto")
+
+    def value_at(position):
+        return F.max(F.when((end - F.col("_k") <= position) & (position < end), F.col("_v")))
+
+    wanted = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        wanted += [value_at(F.floor(position)).alias(f"_low{i}"), value_at(F.ceil(position)).alias(f"_high{i}")]
+    found = ranked.groupBy(*groups, F.col("_n").alias("count")).agg(*wanted)
+
+    def quantile(i, p):
+        position = F.lit(float(p)) * (F.col("count") - 1)
+        share = position - F.floor(position)
+        between = (1 - share) * F.col(f"_low{i}") + share * F.col(f"_high{i}")
+        return F.when(share == 0, F.col(f"_low{i}")).otherwise(between)
+
+    return found.select(*groups, "count", F.array(*[quantile(i, p) for i, p in enumerate(probs)]).alias(alias))

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursecast.session import fresh_path
+from coursecast.session import data_key, fresh_path, work_path
 
 
 def run_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
@@ -20,6 +20,14 @@ def run_folder(spark: SparkSession, job: str, output: str | None = None) -> str:
     return output if output else fresh_path(spark, "runs", job)
 
 
+def lasting_folder(spark: SparkSession, job: str, data_dir: str, output: str | None = None) -> str:
+    """The caller's output folder, or the one that every run of ``job`` over these tables shares.
+
+    For jobs that go on where the last run stopped.
+    """
+    return output if output else work_path(spark, "lasting", job, data_key(spark, data_dir))
+
+
 def write_table(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet table ``name`` under ``folder`` and read it back."""
     path = os.path.join(folder, name)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from coursecast.plans.outputs import run_folder
+from coursecast.plans.outputs import lasting_folder
 from coursecast.plans.scoring import score_frame
 from coursecast.plans.training import Bundle, load_or_train
 from coursecast.sources.tables import PROPOSALS
@@ -42,7 +42,7 @@ def streaming_score_proposals(spark: SparkSession, data_dir: str, bundle_dir: st
                               output: str | None = None) -> DataFrame:
     """Score every available proposal through the stream; return the stored scores."""
     bundle, _ = load_or_train(spark, data_dir, bundle_dir)
-    folder = run_folder(spark, "streaming_score_proposals", output)
+    folder = lasting_folder(spark, "streaming_score_proposals", data_dir, output)
     table = os.path.join(folder, "scored_proposals")
     start_scoring(spark, stream_path(spark, data_dir, "proposals"), bundle, table, os.path.join(folder, "_checkpoint")
                   ).awaitTermination()

@@ -126,17 +126,19 @@ def test_design_matrix_shape(spark, sf_dir):
     assert len(per_course) == 1
 
 
-@pytest.mark.parametrize("one_task", [None, 0])
+@pytest.mark.parametrize("coalesce", ["true", "false"])
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 40, 3000])
-def test_exact_quantiles_match_percentile(spark, n, one_task):
+def test_exact_quantiles_match_percentile(spark, n, coalesce):
     from coursecast.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(n)
     # made-up values with ties (a third of them one value) and two groups
     v = np.round(rng.normal(size=n), 2)
     v[::3] = 0.0
     df = spark.createDataFrame([(i % 2, float(x)) for i, x in enumerate(v)] + [(5, None)], "g int, v double")
-    got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75], accuracy=100,
-                                                        one_task_values=one_task).collect()}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, coalesce)  # "false" spreads each group over several ranges
+    got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    spark.conf.set(setting, "true")
     want = {r.g: r.q for r in df.where("v is not null").groupBy("g").agg(
         F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).collect()}
     assert set(got) == set(want)
