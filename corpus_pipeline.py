@@ -23,7 +23,7 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     than plain bytes, eight bits each.
     """
     trees = language_id.fit_languages(docs)
-    judged = language_id.identify(docs.withColumn("_text", F.col("text")), trees, "_text")
+    judged = language_id.identify(docs, trees, keep_text=True)
     return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("bits_per_byte") < 8)).select(docs.columns)
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,31 +130,36 @@ def fit_languages(docs: DataFrame, most_documents: int = 1_000, lang_col: str =
     return build_trees(counts)
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", keep_text: bool = False) -> DataFrame:
     """Adds ``lang_pred``, ``score`` and ``bits_per_byte`` to the documents' other columns than the text.
 
-    ``score`` is the probability of the predicted language if all are equally
-    likely beforehand. A NULL text, or one without letters, is ``und`` with score
-    0. Equally short codes go to the first language by name.
+    ``keep_text`` returns the text too, as the column after those. ``score`` is the
+    probability of the predicted language if all are equally likely beforehand. A NULL
+    text, or one without letters, is ``und`` with score 0. Equally short codes go to
+    the first language by name.
     """
     model = docs.sparkSession.sparkContext.broadcast(trees)
-    keep = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c != text_col]
+    keep = [*others, text_col] if keep_text else others
     has_letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*keep, F.when(has_letters, F.col(text_col)).alias("_text"))
+    rows = docs.select(*others, text_col, has_letters.alias("_has_letters"))
 
     def score(batches):
         trees = model.value
         names = np.array([*trees.languages, UNKNOWN])
         for batch in batches:
-            texts = batch.column(len(keep))
-            lengths = pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            joined = np.frombuffer(b"".join(x for x in texts.cast(pa.binary()).to_pylist() if x), np.uint8)
-            bits = trees.code_lengths(joined, np.cumsum(lengths))
+            # the texts lie one after the other in the batch, and are scored there without a copy
+            texts = batch.column(len(others)).cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+            joined = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+            bits = trees.code_lengths(joined, offsets[1:] - offsets[0])
             best = bits.argmin(1)
             least = bits.min(1)
             chance = 1 / np.exp2(np.minimum(least[:, None] - bits, 0)).sum(1)
-            best[lengths == 0], chance[lengths == 0] = len(trees.languages), 0
-            added = [pa.array(names[best]), pa.array(chance), pa.array(least / np.maximum(lengths, 1))]
+            unknown = ~batch.column(len(others) + 1).to_numpy(zero_copy_only=False)
+            best[unknown], chance[unknown] = len(trees.languages), 0
+            added = [pa.array(names[best]), pa.array(chance), pa.array(least / np.maximum(np.diff(offsets), 1))]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *added], [*keep, "lang_pred", "score", "bits_per_byte"])
 
     schema = docs.select(keep).schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
