@@ -4,15 +4,18 @@ The random walk of Chakraborty, Goldenberg and Koucky reads a string with random
 pauses that depend on the characters read. Two strings a few edits apart fall back
 into step, so their walks differ in few places: edit distance becomes Hamming
 distance. Sampling some places of a walk as a key, and repeating this with other
-samples and walks, makes windows of a document meet the benchmark items they
-resemble. The exact edit distance then decides.
+walks, makes short windows of a document meet the windows of the benchmark items
+they resemble. The exact edit distance then decides.
 
-Windows are as long as the items. Only those that share enough short byte sequences
-with the benchmark are walked at all; the rest are too far from every item.
+A window starts wherever a short byte sequence of the benchmark stands, so passages
+are found in the middle of a line and in text without spaces too. Trials on edited
+copies of the items themselves set the length of that sequence and the number of
+walks, so that the wanted share of edited passages is found.
 """
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 
 from coursecast.llm.common import slices, text_bytes
 
-GRAM = 12  # bytes of a short sequence
+ANCHORS = (12, 10, 8)  # bytes of the sequence that starts a window; longer ones are rarer and faster
 FILTER_BITS = 23
-STEP = 8  # bytes between the windows that are tested for shared sequences
+WINDOW = 20  # bytes
 LEAST_ITEM = 24  # bytes; shorter items would be found by chance
 PIECE = 4 << 20
-WALKS, TABLES, SAMPLED = 4, 8, 5
+MOST_WALKS, SAMPLED = 8, 2
+TRIALS = 600
 WINDOWS = 1 << 15  # walked at once
+PAIRS = 1 << 20  # of a window and an item, held at once
 
 
 def normalized(text: bytes) -> bytes:
@@ -58,21 +63,24 @@ def least_edits(item: bytes, text: bytes) -> int:
 def may_match(item: bytes, text: bytes, edits: int) -> bool:
     """False if more than ``edits`` are needed for sure: each edit breaks at most five sequences of five bytes."""
     there = {text[i : i + 5] for i in range(len(text) - 4)}
-    return sum(item[i : i + 5] in there for i in range(len(item) - 4)) >= len(item) - 4 - 5 * edits
+    return len({item[i : i + 5] for i in range(len(item) - 4)} - there) <= 5 * edits
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A filter slot for the sequence that starts at each byte."""
-    count = len(data) - GRAM + 1
+def _grams(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the sequence of ``length`` bytes (8 to 16) that starts at each byte."""
+    count = len(data) - length + 1
     if count <= 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64)
     eight = np.zeros(len(data) - 7, np.uint64)
     for shift in range(8):
         part = data[shift : shift + (len(data) - shift) // 8 * 8].view("<u8")
         eight[shift::8] = part[: len(eight[shift::8])]
     with np.errstate(over="ignore"):
-        mixed = (eight[:count] ^ (eight[GRAM - 8 : GRAM - 8 + count] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        return (eight[:count] ^ (eight[length - 8 :] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -82,45 +90,47 @@ class BenchmarkIndex:
     ids: list[int]
     texts: list[bytes]
     most_edits: float
-    shared: float
-    known: np.ndarray  # filter slots of the items' short sequences
-    sizes: dict[int, tuple[np.ndarray, np.ndarray]]  # window length -> sorted keys and their items
-
-    def candidates(self, data: np.ndarray) -> np.ndarray:
-        """(start, item) of the windows that meet an item, in texts joined by line feeds."""
-        hits = self.known[_grams(data)]
-        sums = np.concatenate([[0], np.cumsum(hits)])
-        found = [np.zeros((0, 2), np.int64)]
-        if not sums[-1]:
-            return found[0]
-        begins = np.arange(0, len(hits), STEP)
-        for size, (keys, items) in self.sizes.items():
-            shared = sums[np.minimum(begins + size - GRAM + 1, len(hits))] - sums[begins]
-            near = begins[shared >= self.shared * (size - GRAM + 1)]
-            starts = np.unique((near[:, None] + np.arange(-STEP, STEP)).ravel())
-            starts = starts[(starts >= 0) & (starts < len(data))]
-            starts = starts[(starts == 0) | (data[np.maximum(starts, 1) - 1] <= 32)]  # where words start
-            for at in range(0, len(starts), WINDOWS):
-                own = walk_keys(data, starts[at : at + WINDOWS], size)
-                left, right = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-                window, table = np.nonzero(right > left)
-                count = (right - left)[window, table]
-                places = np.arange(count.sum()) + np.repeat(left[window, table] - np.cumsum(count) + count, count)
-                found.append(np.stack([np.repeat(starts[at + window], count), items[places]], axis=1))
+    anchor: int
+    known: np.ndarray  # filter slots of the sequences that start the items' windows
+    walks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted keys, their items and places in the items
+
+    def candidates(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """(text, item, start) where an item may stand, in texts that begin at ``begins``."""
+        grams = _grams(data, self.anchor)
+        starts = np.flatnonzero(self.known[_slots(grams)])
+        found = [np.zeros((0, 3), np.int64)]
+        for at in range(0, len(starts), WINDOWS):
+            some = starts[at : at + WINDOWS]
+            for walk, (keys, items, offsets) in enumerate(self.walks):
+                own = walk_keys(data, some, grams[some], self.anchor, walk)
+                left = np.searchsorted(keys, own)
+                met = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == own)
+                left, count = left[met], np.searchsorted(keys, own[met], "right") - left[met]
+                for first, stop in slices(count, PAIRS):
+                    n = count[first:stop]
+                    places = np.arange(n.sum()) + np.repeat(left[first:stop] - np.cumsum(n) + n, n)
+                    window = np.repeat(some[met[first:stop]], n)
+                    text = np.searchsorted(begins, window, "right") - 1
+                    found.append(np.unique(np.stack([text, items[places], window - offsets[places]], axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text number, item number, edits) of the items found in normalized texts."""
         data = np.frombuffer(b"\n".join(texts), np.uint8)
         begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        met = self.candidates(data)
+        met = self.candidates(data, begins)
+        if not len(met):
+            return []
+        rooms = np.array([int(self.most_edits * len(text)) for text in self.texts])
+        apart = (np.diff(met[:, :2], axis=0) != 0).any(axis=1) | (np.diff(met[:, 2]) > rooms[met[1:, 1]])
+        firsts = np.concatenate([[0], np.flatnonzero(apart) + 1])  # starts close together are one place
+        lasts = np.concatenate([firsts[1:], [len(met)]]) - 1
         edits: dict[tuple[int, int], int] = {}
-        for number, start, item in zip((np.searchsorted(begins, met[:, 0], "right") - 1).tolist(), *met.T.tolist()):
+        for (number, item, low), high in zip(met[firsts].tolist(), met[lasts, 2].tolist()):
             if edits.get((number, item)) == 0:
                 continue
-            wanted, at = self.texts[item], start - int(begins[number])
-            room = int(self.most_edits * len(wanted))
-            window = texts[number][max(0, at - room) : at + len(wanted) + 2 * room]
+            wanted, begin, room = self.texts[item], int(begins[number]), int(rooms[item])
+            window = texts[number][max(0, low - begin - room) : max(0, high - begin + len(wanted) + 2 * room)]
             if wanted in window:
                 count = 0
             elif may_match(wanted, window, room):
@@ -132,56 +142,91 @@ class BenchmarkIndex:
         return [(number, item, count) for (number, item), count in edits.items()]
 
 
-def walk_keys(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Keys of the windows of ``size`` bytes at ``starts``: one row each, one column for each walk and sample."""
-    random = np.random.default_rng(size)
-    steps = 2 * size
-    padded, keys = np.concatenate([data, np.zeros(1, np.uint8)]), []
-    last = np.minimum(starts + size, len(data))
-    for walk in range(WALKS):
-        moves = random.integers(0, 2, (steps, 256), np.int64)
-        places = np.sort(random.choice(steps, (TABLES, SAMPLED), replace=False), axis=1)
-        factors = random.integers(1, 1 << 62, (TABLES, SAMPLED)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-        wanted = {int(p): (t, k) for t in range(TABLES) for k, p in enumerate(places[t])}
-        own = np.full((TABLES, len(starts)), walk, np.uint64)
-        at = starts.astype(np.int64)
-        for step in range(max(wanted) + 1):
-            byte = padded[np.where(at < last, at, len(data))]
-            if step in wanted:
-                table, k = wanted[step]
-                with np.errstate(over="ignore"):
-                    own[table] = (own[table] ^ (byte + np.uint64(1)) * factors[table, k]) * np.uint64(0x9E3779B97F4A7C15)
-                    own[table] ^= own[table] >> np.uint64(29)
-            at = at + moves[step][byte]
-        keys += [own[table] + np.uint64(walk * TABLES + table) for table in range(TABLES)]
-    return np.stack(keys, axis=1)
-
-
-def build_index(items: list[tuple[int, str]], most_edits: float = 0.1, shared: float = 0.2) -> BenchmarkIndex:
-    """An index of (id, text) items; ``shared`` is the part of short sequences a window must have in common."""
+def walk_keys(data: np.ndarray, starts: np.ndarray, grams: np.ndarray, anchor: int, walk: int) -> np.ndarray:
+    """A key of each window at ``starts``: the sequence that starts it and places of a walk over the rest."""
+    random_numbers = np.random.default_rng(walk)
+    steps = 2 * (WINDOW - anchor)
+    moves = random_numbers.integers(0, 2, (steps, 256), np.int64)
+    places = np.sort(random_numbers.choice(steps, SAMPLED, replace=False)).tolist()
+    padded = np.concatenate([data, np.zeros(WINDOW + 1, np.uint8)])
+    own, at, last = grams.copy(), starts + anchor, starts + WINDOW
+    for step in range(places[-1] + 1):
+        byte = np.where(at < last, padded[at], 0)
+        if step in places:
+            with np.errstate(over="ignore"):
+                own = (own ^ (byte + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+                own ^= own >> np.uint64(29)
+        at = at + moves[step][byte]
+    return own
+
+
+def _all_keys(text: bytes, anchor: int, walk: int, window: int) -> np.ndarray:
+    """Keys of the windows at every byte that has ``window`` bytes from there on."""
+    data = np.frombuffer(text, np.uint8)
+    starts = np.arange(max(0, len(data) - window + 1))
+    return walk_keys(data, starts, _grams(data, anchor)[: len(starts)], anchor, walk)
+
+
+def edited(text: bytes, edits: int, rng: random.Random) -> bytes:
+    """``text`` after random changes, insertions and deletions of single bytes."""
+    copy = bytearray(text)
+    for _ in range(edits):
+        at, width = rng.randrange(len(copy)), rng.randrange(2)
+        copy[at : at + width] = bytes([rng.choice(text)] * rng.randrange(1 - width, 2))
+    return bytes(copy)
+
+
+def plan_walks(texts: list[bytes], most_edits: float, recall: float) -> tuple[int, int]:
+    """The anchor length and number of walks that find a share of ``recall`` of the items at ``most_edits``.
+
+    Tried on the shorter half of the items, which are the hardest to find.
+    """
+    rng = random.Random(0)
+    shorter = sorted(texts, key=len)[: len(texts) // 2 + 1]
+    trials = [(text, edited(text, int(most_edits * len(text)), rng)) for text in rng.choices(shorter, k=TRIALS)]
+    for anchor in ANCHORS:
+        missed = trials
+        for walk in range(MOST_WALKS):
+            missed = [(text, copy) for text, copy in missed if not np.isin(_all_keys(text, anchor, walk, WINDOW), _all_keys(copy, anchor, walk, anchor)).any()]
+            if len(missed) <= (1 - recall) * len(trials):
+                return anchor, walk + 1
+    return ANCHORS[-1], MOST_WALKS
+
+
+def build_index(items: list[tuple[int, str]], most_edits: float = 0.1, recall: float = 0.98) -> BenchmarkIndex:
+    """An index of (id, text) items that finds a share of ``recall`` of the passages with ``most_edits`` of their bytes edited."""
     texts = [normalized((text or "").encode()) for _, text in items]
-    known, sizes = np.zeros(1 << FILTER_BITS, bool), {}
-    for number, text in enumerate(texts):
-        if len(text) >= LEAST_ITEM:
-            known[_grams(np.frombuffer(text, np.uint8))] = True
-            size = int(1.3 ** np.floor(np.log(len(text)) / np.log(1.3)))  # items of about one length share a window
-            sizes.setdefault(size, []).append(number)
-    tables = {}
-    for size, numbers in sizes.items():
-        keys = np.concatenate([walk_keys(np.frombuffer(texts[i], np.uint8), np.zeros(1, np.int64), size) for i in numbers])
-        order = np.argsort(keys, axis=None, kind="stable")
-        tables[size] = keys.ravel()[order], np.repeat(numbers, keys.shape[1])[order]
-    return BenchmarkIndex([i for i, _ in items], texts, most_edits, shared, known, tables)
+    known, walks = np.zeros(1 << FILTER_BITS, bool), []
+    numbers = [number for number, text in enumerate(texts) if len(text) >= LEAST_ITEM]
+    if not numbers:
+        return BenchmarkIndex([i for i, _ in items], texts, most_edits, ANCHORS[0], known, walks)
+    anchor, count = plan_walks([texts[number] for number in numbers], most_edits, recall)
+    data = np.frombuffer(b"".join(texts[number] for number in numbers), np.uint8)
+    windows = np.array([len(texts[number]) - WINDOW + 1 for number in numbers])
+    begins = np.cumsum([0, *(len(texts[number]) for number in numbers[:-1])])
+    owners = np.repeat(np.array(numbers, np.int32), windows)
+    offsets = (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)).astype(np.int32)
+    starts = np.repeat(begins, windows) + offsets
+    grams = _grams(data, anchor)[starts]
+    known[_slots(grams)] = True
+    for walk in range(count):
+        keys = walk_keys(data, starts, grams, anchor, walk)
+        order = np.argsort(keys, kind="stable")
+        keys, items_of = keys[order], owners[order]
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (items_of[1:] != items_of[:-1])])  # once for each item
+        walks.append((keys[new], items_of[new], offsets[order][new]))
+    return BenchmarkIndex([i for i, _ in items], texts, most_edits, anchor, known, walks)
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 50_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 10_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
 ) -> DataFrame:
     """(``doc_id``, ``item_id``, ``edits``) for every document and benchmark item that stands in it.
 
     An item may differ in ``most_edits`` of its bytes. The benchmark is the query set:
     it is sent to the tasks in blocks of ``block`` items, and every block is compared
-    with all documents. Items shorter than 24 bytes and NULL texts match nothing.
+    with all documents. Of the passages with ``most_edits``, about 98% are found, fewer
+    of items under 40 bytes; of those with fewer edits, nearly all. Items shorter than 24 bytes and NULL texts match nothing.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

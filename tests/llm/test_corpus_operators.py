@@ -253,6 +253,15 @@ def test_leaks_also_when_edited(spark, odd):
     assert decontamination.without_leaks(docs, benchmark).count() == docs.count() - len(found)
 
 
+def test_leaks_with_a_tenth_of_the_bytes_edited():
+    rng = random.Random(8)
+    items = [" ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(25)) for _ in range(100)]
+    copies = [decontamination.edited(item.encode(), len(item) // 10, rng) for item in items]
+    index = decontamination.build_index(list(enumerate(items)))
+    found = index.search([decontamination.normalized(f'{PROSE} "'.encode() + copy + PROSE.encode()) for copy in copies])
+    assert {(text, item) for text, item, _ in found} <= {(i, i) for i in range(100)} and len(found) >= 95
+
+
 def test_least_edits_matches_the_table():
     rng = random.Random(9)
     for _ in range(200):
