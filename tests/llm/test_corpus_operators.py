@@ -262,6 +262,14 @@ def test_leaks_with_a_tenth_of_the_bytes_edited():
     assert {(text, item) for text, item, _ in found} <= {(i, i) for i in range(100)} and len(found) >= 95
 
 
+def test_leaks_in_text_without_spaces():
+    rng = random.Random(10)
+    items, rest = (["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(60)) for _ in range(20)] for _ in range(2))
+    index = decontamination.build_index(list(enumerate(items)))
+    found = index.search([(other * 3 + item + other).encode() for item, other in zip(items, rest)])
+    assert sorted(found) == [(i, i, 0) for i in range(20)]
+
+
 def test_least_edits_matches_the_table():
     rng = random.Random(9)
     for _ in range(200):
