@@ -134,6 +134,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def file_states(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and change time of the data files at a path, on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    files, states = fs.listFiles(hpath, True), set()
+    while files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith((".", "_")):
+            states.add(f"{status.getPath()}\t{status.getLen()}\t{status.getModificationTime()}")
+    return states
+
+
+def write_lines(spark: SparkSession, path: str, lines: set[str]) -> None:
+    """Store lines as a text file, on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray("\n".join(sorted(lines)).encode()))
+    out.close()
+
+
+def read_lines(spark: SparkSession, path: str) -> set[str]:
+    """The lines of a text file, on any Hadoop file system."""
+    hpath, fs = _hadoop_path(spark, path)
+    file = fs.open(hpath)
+    try:
+        return set(bytes(file.readAllBytes()).decode().split("\n"))
+    finally:
+        file.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (its parent folders too), on any Hadoop file system."""
     hpath, fs = _hadoop_path(spark, path)

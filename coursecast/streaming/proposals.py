@@ -42,7 +42,7 @@ def streaming_score_proposals(spark: SparkSession, data_dir: str, bundle_dir: st
                               output: str | None = None) -> DataFrame:
     """Score every available proposal through the stream; return the stored scores."""
     bundle, _ = load_or_train(spark, data_dir, bundle_dir)
-    folder = lasting_folder(spark, "streaming_score_proposals", data_dir, output)
+    folder = lasting_folder(spark, "streaming_score_proposals", data_dir, output, feed="proposals", fixed=(bundle.path,))
     table = os.path.join(folder, "scored_proposals")
     start_scoring(spark, stream_path(spark, data_dir, "proposals"), bundle, table, os.path.join(folder, "_checkpoint")
                   ).awaitTermination()
