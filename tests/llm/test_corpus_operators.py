@@ -117,6 +117,16 @@ def test_mix_meets_targets(spark, odd, none):
     assert mixing.mix_sources(spark, none).count() == 0
 
 
+def test_mix_keeps_rows_with_null_and_repeated_ids(spark, none):
+    rows = [(None if i % 2 else 7, f"{PROSE} {i}", "en", "a", 0, "") for i in range(40)]
+    mixed = mixing.repeat_by_mix(spark, spark.createDataFrame(rows, SCHEMA), share=2.0)
+    assert mixed.columns == none.columns
+    assert Counter((r.doc_id, r.text) for r in mixed.collect()) == {(row[0], row[1]): 2 for row in rows}
+    some = mixing.repeat_by_mix(spark, spark.createDataFrame(rows, SCHEMA), share=0.75).where("doc_id IS NULL").count()
+    assert 0 < some < 20
+    assert mixing.repeat_by_mix(spark, none).count() == 0
+
+
 def test_pareto_sample_keeps_unequal_chances(spark):
     items = spark.range(4000).select(
         F.lit(1).alias("group"), "id", F.lit(1).alias("size"), F.when(F.col("id") % 2 == 0, 0.2).otherwise(1.6).alias("expected")
