@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,11 @@ from coursecast.llm import (
     near_duplicates,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secrets,
     token_store,
     url_filter,
+    vector_codes,
 )
 from coursecast.llm.common import table
 from coursecast.plans.outputs import materialize
@@ -119,3 +122,22 @@ def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items stand in which documents."""
     return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def coded_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding's code, its error, that of all with its label, and a checksum of the codebooks."""
+    embeddings = table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), F.col("label").alias("label"), F.col("embedding").alias("vector"))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = materialize(spark, vector_codes.encode_vectors(vectors, books), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    checksum = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words, how many of them repeat an earlier passage, and a checksum of the others."""
+    left = repeated_passages.remove_repeats(spark, table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
