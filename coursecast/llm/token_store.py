@@ -19,21 +19,21 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections import ChainMap
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coursecast.llm.common import LOWER, UPPER, slices, text_bytes
+from coursecast.llm.common import LOWER, UPPER, slices
 
 SHARD_BYTES = 64 << 20  # of text, about
-BATCH_BYTES = 4 << 20  # of text tokenized at once
+BATCH_BYTES = 8 << 20  # of text tokenized at once
 CACHED_WORDS = 600_000  # word encodings that a Python worker remembers
 FINGERPRINT_SEED = 1 << 20
 TAIL = ".,;:!?"
@@ -143,8 +143,9 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str, kind: str, end_id: int):
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), kind
-        self.end, self.words = np.array([end_id], kind).tobytes(), {}
+        self.end, self.words = np.array([end_id], kind).tobytes(), {b"": b""}
         self.endings: dict[str, bool] = {}
+        self.packers = [struct.Struct(f"<{count}{'H' if kind == '<u2' else 'I'}").pack for count in range(32)]
         probe = "One two,  THREE's\n\tfour "
         self.by_word = self._ids(probe) == [i for word in probe.split() for i in self._ids(word)] and not self._ids(" \n")
         added = self.tokenizer.get_added_tokens_decoder().values()
@@ -163,62 +164,74 @@ class Encoder:
     def _letters(self, word: str) -> list[int]:
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
+    def _pack(self, ids: list[int]) -> bytes:
+        return self.packers[len(ids)](*ids) if len(ids) < len(self.packers) else np.array(ids, self.kind).tobytes()
+
     def _packed(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ends_in_letter(self, word: bytes) -> bool:
         """Whether a word still ends in a letter once it is normalized."""
-        if word[-1:] < b"\x80":
-            return word[-1:].isalpha()
-        last = word.decode()[-1]
+        last = word.decode()[-1:]
         if last not in self.endings:
             self.endings[last] = self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha()
         return self.endings[last]
 
-    def _new_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The packed ids of words that are not remembered."""
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the packed ids of new words."""
+        known = self.words
         if not self.by_letters:
-            return dict(zip(words, self._packed([word.decode() for word in words])))
-        found: dict[bytes, bytes] = {b"": b""}
-        stems = {}
-        for word in words:
+            known.update(zip(words, self._packed([word.decode() for word in words])))
+            return
+        plain = {word for word in words if word.isalpha()}  # of bytes, letters are A to Z only
+        ended, other = [], []
+        for word in words - plain:
             stem = word.rstrip(TAIL_BYTES)
-            if self._ends_in_letter(stem):
-                stems[word] = stem.lower() if stem.isascii() else stem
-        pieces = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items()), *(words - stems.keys())}
-        pieces.difference_update(self.words, found)
-        plain = {piece for piece in pieces if piece.isalpha()}  # of bytes, letters are A to Z only
-        units = [(piece, piece.decode()) for piece in plain]
-        texts = {piece: piece.decode() for piece in pieces - plain}
-        letters = [piece for piece, text in texts.items() if text.isalpha()]
-        normal = self.tokenizer.normalizer.normalize_str(" ".join(map(texts.get, letters)))
+            if stem.isalpha():
+                plain.add(stem)
+                ended.append((word, stem))
+            elif stem and len(stem) < len(word) and self._ends_in_letter(stem):
+                other.append(stem)
+                ended.append((word, stem))
+            else:
+                other.append(word)
+        tails = {word[len(stem) :] for word, stem in ended}
+        other = list({*other, *tails} - known.keys())
+        tokenize, pack = self.tokenizer.model.tokenize, self._pack
+        for word in plain - known.keys():
+            known[word] = pack([token.id for token in tokenize(word.decode().lower())])
+        texts = [word.decode() for word in other]
+        letters = [i for i, text in enumerate(texts) if text.isalpha()]
+        normal = self.tokenizer.normalizer.normalize_str(" ".join([texts[i] for i in letters]))
         parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         if len(parts) == len(letters):  # else some letter isn't one any more when normalized
-            units += [(piece, part) for piece, (part, _) in zip(letters, parts)]
-        tokenize, code = self.tokenizer.model.tokenize, "H" if self.kind == "<u2" else "I"
-        for piece, unit in units:
-            ids = [token.id for token in tokenize(unit)]
-            found[piece] = struct.pack(f"<{len(ids)}{code}", *ids)
-        other = [piece for piece in texts if piece not in found]
-        found.update(zip(other, self._packed([texts[piece] for piece in other])))
-        known = ChainMap(found, self.words).__getitem__
-        for word, stem in stems.items():
-            found[word] = known(stem) + known(word[len(stem) :])
-        return found
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each text with the end id."""
-        if not self.by_word:
-            return [ids + self.end for ids in self._packed([text.decode() for text in texts])]
-        split = [text.split() for text in texts]  # at ASCII white space
-        new = self._new_words({word for words in split for word in words if word not in self.words})
-        full = len(self.words) + len(new) > CACHED_WORDS
-        self.words.update(new)
-        found = [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
-        if full:  # the frequent words are known by now
-            for word in new:
-                del self.words[word]
-        return found
+            for i, (part, _) in zip(letters, parts):
+                known[other[i]] = pack([token.id for token in tokenize(part)])
+        left = [i for i, word in enumerate(other) if word not in known]
+        known.update(zip([other[i] for i in left], self._packed([texts[i] for i in left])))
+        for word, stem in ended:
+            known[word] = known[stem] + known[word[len(stem) :]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id after it, and how many each text has."""
+        if self.by_word:
+            split = pc.ascii_split_whitespace(texts)  # may give empty words
+            coded = split.flatten().dictionary_encode()
+            words, counts = coded.dictionary.cast(pa.binary()).to_pylist(), pc.list_value_length(split).to_numpy()
+            codes = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(words))
+            before = len(self.words)
+            self._learn(set(words) - self.words.keys())
+            units = [*map(self.words.__getitem__, words), self.end]
+            if len(self.words) > CACHED_WORDS:  # the frequent words are known by now
+                for word in list(islice(reversed(self.words), len(self.words) - before)):
+                    del self.words[word]
+        else:
+            units = [ids + self.end for ids in self._packed(texts.to_pylist())]
+            codes, counts = np.arange(len(units)), np.zeros(len(units), np.int64)
+        taken = pa.array(units, pa.large_binary()).take(pa.array(codes))
+        _, ends, ids = taken.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.cumsum(counts + 1)] // np.dtype(self.kind).itemsize
+        return np.frombuffer(ids or b"", self.kind)[: ends[-1] if len(ends) else 0], np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -240,16 +253,17 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
 
     def shards(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, payload, keys, nulls = _encoder(tokenizer_json, kind, end_id), [], [], 0
+        encoder, payload, sizes, keys, nulls = _encoder(tokenizer_json, kind, end_id), [], [], [], 0
         for batch in batches:
-            key, lengths = batch.column(0), pa.compute.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            key, lengths = batch.column(0), pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)
             for start, stop in slices(lengths, BATCH_BYTES):
-                payload += encoder.encode(text_bytes(batch.column(1)[start:stop]))
+                ids, counts = encoder.encode(batch.column(1)[start:stop])
+                payload.append(ids.tobytes())
+                sizes.append(counts)
             nulls += key.null_count
             keys.append(key.fill_null(0).to_numpy(zero_copy_only=False))
         if payload:
-            lengths = np.fromiter(map(len, payload), np.int64, len(payload)) // np.dtype(kind).itemsize
-            content = pack_shard(TaskContext.get().partitionId(), payload, kind, np.concatenate(keys), nulls, lengths)
+            content = pack_shard(TaskContext.get().partitionId(), payload, kind, np.concatenate(keys), nulls, np.concatenate(sizes))
             yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["value"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
