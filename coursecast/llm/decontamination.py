@@ -16,11 +16,14 @@ walks, so that the wanted share of edited passages is found.
 from __future__ import annotations
 
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.common import slices, text_bytes
@@ -228,14 +231,9 @@ def find_leaks(
     with all documents. Of the passages with ``most_edits``, about 98% are found, fewer
     of items under 40 bytes; of those with fewer edits, nearly all. Items shorter than 24 bytes and NULL texts match nothing.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    wanted = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
-    blocks = wanted.count() // block + 1
     schema, found = "doc_id long, item_id long, edits long", None
-    for number in range(blocks):
-        items = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id", "text")
-        index = spark.sparkContext.broadcast(build_index([tuple(row) for row in items.collect()], most_edits))
+    for index in _indexes(benchmark, most_edits, block, item_id, text_col):
 
         def search(batches, index=index):
             for batch in batches:
@@ -246,6 +244,15 @@ def find_leaks(
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
+def _indexes(benchmark: DataFrame, most_edits: float, block: int, item_id: str, text_col: str) -> Iterator[Broadcast]:
+    """Indexes of the benchmark's items for the tasks, ``block`` items at a time."""
+    wanted = benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
+    blocks = wanted.count() // block + 1
+    for number in range(blocks):
+        items = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).orderBy("item_id", "text")
+        yield benchmark.sparkSession.sparkContext.broadcast(build_index([tuple(row) for row in items.collect()], most_edits))
+
+
 def _search_batch(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
     texts, rows = [normalized(text) for text in text_bytes(batch.column(1))], []
     for first, stop in slices(np.fromiter(map(len, texts), np.int64, len(texts)), PIECE):
@@ -255,6 +262,20 @@ def _search_batch(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["doc_id", "item_id", "edits"])
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item stands; rows without an id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _has_item(index: Broadcast, text: Column) -> Column:
+    """Whether an item of the index stands in a text."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        numbers = pa.array(np.arange(len(texts)))
+        leaks = _search_batch(pa.RecordBatch.from_arrays([numbers, texts], ["doc_id", "text"]), index.value)
+        return pc.is_in(numbers, leaks.column(0))
+
+    return found(text)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 10_000) -> DataFrame:
+    """The documents in which no benchmark item stands, told by their texts alone."""
+    for index in _indexes(benchmark, most_edits, block, "item_id", "text"):
+        docs = docs.where(~_has_item(index, F.col("text")))
+    return docs

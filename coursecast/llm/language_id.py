@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursecast.llm.common import bounded_sample
@@ -121,46 +121,48 @@ def build_trees(counts: pd.DataFrame, most_contexts: int = 16_384) -> ContextTre
 
 
 def fit_languages(docs: DataFrame, most_documents: int = 1_000, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id") -> ContextTrees:
-    """Context trees from at most about ``most_documents`` labelled documents of each language."""
+    """Context trees from at most about ``most_documents`` labelled documents of each language; none from an empty table."""
     labelled = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     labelled = labelled.where("lang IS NOT NULL AND text != ''")
     counts = count_contexts(bounded_sample(labelled, most_documents, "lang", "id")).toPandas()
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return ContextTrees((), np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 1, 0), np.float32))
     return build_trees(counts)
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text", keep_text: bool = False) -> DataFrame:
-    """Adds ``lang_pred``, ``score`` and ``bits_per_byte`` to the documents' other columns than the text.
+def language_of(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> Column:
+    """A struct of ``lang_pred``, ``score`` and ``bits_per_byte`` for each text of ``docs``.
 
-    ``keep_text`` returns the text too, as the column after those. ``score`` is the
-    probability of the predicted language if all are equally likely beforehand. A NULL
-    text, or one without letters, is ``und`` with score 0. Equally short codes go to
-    the first language by name.
+    ``score`` is the probability of the predicted language if all are equally likely
+    beforehand. A NULL text, or one without letters, is ``und`` with score 0; so is any
+    text if no language was learned. Equally short codes go to the first language by name.
     """
     model = docs.sparkSession.sparkContext.broadcast(trees)
-    others = [c for c in docs.columns if c != text_col]
-    keep = [*others, text_col] if keep_text else others
-    has_letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(*others, text_col, has_letters.alias("_has_letters"))
 
-    def score(batches):
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
+    def judge(texts: pa.Array, has_letters: pa.Array) -> pa.Array:
         trees = model.value
         names = np.array([*trees.languages, UNKNOWN])
-        for batch in batches:
-            # the texts lie one after the other in the batch, and are scored there without a copy
-            texts = batch.column(len(others)).cast(pa.large_binary())
-            _, offsets, data = texts.buffers()
-            offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-            joined = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        # the texts lie one after the other in the batch, and are scored there without a copy
+        texts = texts.cast(pa.large_binary())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+        joined = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
+        unknown = ~has_letters.to_numpy(zero_copy_only=False)
+        if trees.languages:
             bits = trees.code_lengths(joined, offsets[1:] - offsets[0])
-            best = bits.argmin(1)
-            least = bits.min(1)
-            chance = 1 / np.exp2(np.minimum(least[:, None] - bits, 0)).sum(1)
-            unknown = ~batch.column(len(others) + 1).to_numpy(zero_copy_only=False)
-            best[unknown], chance[unknown] = len(trees.languages), 0
-            added = [pa.array(names[best]), pa.array(chance), pa.array(least / np.maximum(np.diff(offsets), 1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *added], [*keep, "lang_pred", "score", "bits_per_byte"])
-
-    schema = docs.select(keep).schema.add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
-    return rows.mapInArrow(score, schema)
+        else:
+            bits, unknown = 8.0 * np.diff(offsets)[:, None], np.ones(len(texts), bool)
+        best, least = bits.argmin(1), bits.min(1)
+        chance = 1 / np.exp2(np.minimum(least[:, None] - bits, 0)).sum(1)
+        best[unknown], chance[unknown] = len(trees.languages), 0
+        columns = [pa.array(names[best], pa.string()), pa.array(chance), pa.array(least / np.maximum(np.diff(offsets), 1))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
+
+    return judge(F.col(text_col), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
+
+
+def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """Adds ``lang_pred``, ``score`` and ``bits_per_byte`` to the documents' other columns than the text."""
+    others = [c for c in docs.columns if c != text_col]
+    return docs.select(*others, language_of(docs, trees, text_col).alias("_judged")).select(*others, "_judged.*")

@@ -91,30 +91,40 @@ def pareto_sample(spark: SparkSession, items: DataFrame, seed: int = 42) -> Data
 
 
 def mix_sources(
-    spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 42,
-    keep: tuple[str, ...] = (),
+    spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0, seed: int = 42
 ) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, and the columns named in ``keep``.
+    """How often the mix takes each document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``.
 
     Sizes are words; NULL and empty texts have size 0. Every source's ``taken``
     comes to its target but for part of one document. A NULL source is a source
     of its own. The same table and seed give the same mix. An empty table gives
     no rows.
     """
-    sizes = materialize(spark, docs.select("doc_id", "source", *keep, count_words(F.col("text")).alias("size")), "sizes")
+    sizes = materialize(spark, docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     targets = materialize(spark, source_targets(sizes, weights, share, most), "targets")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     items = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).select(
-        F.col("doc_id").alias("id"), "source", *keep, "size", "source_size", "target", F.col("source_no").alias("group"), expected.alias("expected")
+        F.col("doc_id").alias("id"), "source", "size", "source_size", "target", F.col("source_no").alias("group"), expected.alias("expected")
     )
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return pareto_sample(spark, items, seed).select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", taken, "copies", *keep)
+    return pareto_sample(spark, items, seed).select(F.col("id").alias("doc_id"), "source", "size", "source_size", "target", taken, "copies")
 
 
-def repeat_by_mix(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
-    """The documents of the mix, each row as often as it is taken; ids may be NULL or repeated."""
-    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    # without an id a row is drawn by its text, so that such rows aren't all taken or left together
-    drawn = rows.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
-    copies = mix_sources(spark, drawn, keep=("_row",), **settings).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    return rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+def repeat_by_mix(spark: SparkSession, docs: DataFrame, seed: int = 42, **settings) -> DataFrame:
+    """The documents of the mix, each row as often as it is taken; ids may be NULL or repeated.
+
+    The sample is drawn without the texts. What it comes to is one number for each
+    source: documents up to that place in the Pareto order are taken once more. So the
+    texts are read and repeated where they are. Equal rows are taken equally often.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.struct("*")).alias("doc_id"))
+    mixed = mix_sources(spark, keyed.select("doc_id", "row.source", "row.text"), seed=seed, **settings)
+    expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
+    mixed = mixed.select("doc_id", "source", "copies", expected.alias("expected")).withColumn("whole", F.floor("expected"))
+    chance = F.col("expected") - F.col("whole")
+    rank = F.when(chance > 0, pareto_rank(chance, F.col("doc_id"), seed))
+    last = F.max(F.when(F.col("copies") > F.col("whole"), rank)).alias("last")
+    cuts = materialize(spark, mixed.groupBy(F.col("source").alias("_source")).agg(F.first("expected").alias("expected"), F.first("whole").alias("whole"), last), "mix")
+    placed = keyed.join(cuts, F.col("row.source").eqNullSafe(F.col("_source")))
+    copies = F.col("whole") + F.coalesce(rank <= F.col("last"), F.lit(False)).cast("long")
+    return placed.select("row", copies.alias("copies")).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -168,10 +168,17 @@ def near_duplicates(
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without the near copies: of each group the one with the smallest ``doc_id`` stays.
+    """The documents without the near copies: one of each group stays, the same one at every run.
 
-    Repeated rows of one id and text count once; rows without an id stay.
+    Rows are told apart by a hash of their id and text, so ids may be NULL or shared.
+    Rows with equal ids and texts count once.
     """
-    found = near_duplicates(spark, docs, shingle_words, max_bits)
-    copies = found.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    found = near_duplicates(spark, keyed.select("key", "row.text"), shingle_words, max_bits, id_col="key")
+    kept = found.where("component_id = doc_id").groupBy(F.col("doc_id").alias("key")).count()
+    kept = materialize(spark, kept, "kept_documents")
+    left = keyed.join(kept.where("count = 1"), "key", "left_semi")
+    repeated = kept.where("count > 1")
+    if not repeated.isEmpty():
+        left = left.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("row.*")

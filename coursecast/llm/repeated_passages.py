@@ -32,12 +32,14 @@ from coursecast.llm.common import slices, text_bytes
 from coursecast.plans.outputs import materialize
 
 SEQUENCE = 8  # words that represent a window
-PIECE = 2 << 20  # bytes of text worked on at once
+PIECE = 1 << 20  # bytes of text worked on at once
 SEGMENT = 20  # bits: cells of the sketch that are merged together
 LEAST_CELLS, MOST_CELLS = 20, 29  # bits, for each of the sketch's two rows
 BYTES_A_CELL = 16  # of text
 RUN = 63  # windows that travel together at most
-HELD = 1 << 21  # cells, or runs, that a task remembers
+HELD = 1 << 21  # cells that a task holds
+SEEN = 1 << 17  # runs that a task remembers
+COMMON = 10_000  # runs with one representative; beyond that their windows travel alone
 GAP = re.compile(rb"[\x20\x09-\x0D]")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -239,7 +241,7 @@ def first_places(docs: DataFrame, sketch, width: int) -> DataFrame:
                     if hashes not in seen or place < seen[hashes]:
                         seen[hashes] = place
                         rows.append((key, doc_id, place[2], start, hashes))
-                if len(seen) > HELD // 16:
+                if len(seen) > SEEN:
                     seen.clear()
                 if rows:
                     columns = zip(*rows)
@@ -257,7 +259,22 @@ def first_places(docs: DataFrame, sketch, width: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield _mark_firsts(held)
 
-    found = docs.select("doc_id", "version", "text").mapInArrow(runs, RUN_SCHEMA)
+    def single(batches):
+        for batch in batches:  # each window is its own representative
+            values = batch.column(4)
+            hashes = np.frombuffer(b"".join(values.to_pylist()), "<i8")
+            sizes = pc.binary_length(values).to_numpy().astype(np.int64) // 8
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            starts = batch.column(3).to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            ids, versions = (batch.column(i).take(pa.array(row)) for i in (1, 2))
+            alone = pa.array([x.tobytes() for x in hashes], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), ids, versions, pa.array(starts), alone], batch.schema.names)
+
+    found = materialize(docs.sparkSession, docs.select("doc_id", "version", "text").mapInArrow(runs, RUN_SCHEMA), "runs")
+    common = materialize(docs.sparkSession, found.groupBy("key").count().where(F.col("count") > COMMON).select("key"), "common_keys")
+    if not common.isEmpty():
+        alone = found.join(common, "key", "left_semi").select(found.columns).mapInArrow(single, RUN_SCHEMA)
+        found = found.join(common, "key", "left_anti").select(found.columns).union(alone)
     ordered = found.repartition("key").sortWithinPartitions("key", F.col("doc_id").asc_nulls_last(), "version", "start")
     return ordered.mapInArrow(firsts, "doc_id long, version long, start long, firsts long")
 

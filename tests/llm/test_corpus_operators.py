@@ -100,7 +100,8 @@ def test_near_duplicates_of_odd_rows(spark, odd, none):
     assert found == {(1, 1), (2, 1), (3, 1), (4, 4), (5, 4), (6, 6), (7, 7)}
     kept = near_duplicates.keep_one_of_each(spark, odd)
     assert kept.columns == odd.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 6, 7]
+    groups = {None: 0, 1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 3, 7: 4}
+    assert sorted(groups[r.doc_id] for r in kept.collect()) == [0, 1, 2, 3, 4]
     assert near_duplicates.near_duplicates(spark, none).count() == 0
 
 

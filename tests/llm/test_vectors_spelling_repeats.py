@@ -118,8 +118,9 @@ def plain_removal(rows, width):
     return out
 
 
-@pytest.mark.parametrize("width", [20, 8, 3])
-def test_repeated_passages_match_a_plain_search(spark, width):
+@pytest.mark.parametrize(("width", "common"), [(20, 10_000), (20, 5), (8, 20), (3, 10_000)])
+def test_repeated_passages_match_a_plain_search(spark, monkeypatch, width, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
     rng = random.Random(width)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 4))) for _ in range(300)]
     passages = [" ".join(rng.choices(words, k=rng.randint(width - 2, 3 * width))) for _ in range(8)]
