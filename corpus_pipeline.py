@@ -23,8 +23,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     than plain bytes, eight bits each.
     """
     trees = language_id.fit_languages(docs)
-    judged = language_id.identify(docs, trees, keep_text=True)
-    return judged.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("bits_per_byte") < 8)).select(docs.columns)
+    judged = docs.select(F.struct("*").alias("document"), language_id.language_of(docs, trees).alias("judged"))
+    return judged.where((F.col("judged.lang_pred") != language_id.UNKNOWN) & (F.col("judged.bits_per_byte") < 8)).select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
