@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursecast.llm.common import bounded_sample
 
 UNKNOWN = "und"
-PIECE = 1 << 20  # bytes scored at once
+PIECE = 1 << 18  # bytes scored at once
 BEFORE = b"\n\n\n"  # what a text's first bytes follow
 
 

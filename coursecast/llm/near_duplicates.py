@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.llm.common import text_bytes
-from coursecast.llm.components import connected_components
+from coursecast.operators.components import connected_components
 from coursecast.plans.outputs import materialize
 
 BITS = 64

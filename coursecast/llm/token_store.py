@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 from coursecast.llm.common import LOWER, UPPER, slices
 
 SHARD_BYTES = 64 << 20  # of text, about
-BATCH_BYTES = 8 << 20  # of text tokenized at once
-CACHED_WORDS = 600_000  # word encodings that a Python worker remembers
+BATCH_BYTES = 4 << 20  # of text tokenized at once
+CACHED_WORDS = 150_000  # word encodings that a Python worker remembers
 FINGERPRINT_SEED = 1 << 20
 TAIL = ".,;:!?"
 TAIL_BYTES = TAIL.encode()
@@ -265,6 +265,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
         if payload:
             content = pack_shard(TaskContext.get().partitionId(), payload, kind, np.concatenate(keys), nulls, np.concatenate(sizes))
             yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["value"])
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
