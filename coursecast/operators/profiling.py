@@ -180,13 +180,28 @@ def value_counts(tables: dict[str, DataFrame], columns=COUNTED_COLUMNS) -> DataF
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def merge_integrity(named: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns and null cells of each joined table, to expose unmatched keys."""
-    parts = [table_shape(df, name) for name, df in named.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def joined_shape(facts: DataFrame, dimensions: list[tuple[str, DataFrame]], table_name: str) -> DataFrame:
+    """What ``table_shape`` gives for ``facts`` left-joined with the dimensions on (key, table), without joining them.
+
+    Each dimension becomes one row per key: how many rows match, and their null cells.
+    Facts are folded to one row per combination of keys, with their number and nulls.
+    """
+    keys = [key for key, _ in dimensions]
+    nulls = sum((F.col(c).isNull().cast("long") for c in facts.columns), F.lit(0).cast("long"))
+    rows = facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), F.sum(nulls).alias("_nulls"))
+    width = len(facts.columns)
+    for key, table in dimensions:
+        own = [c for c in table.columns if c != key]
+        width += len(own)
+        missing = sum((F.col(c).isNull().cast("long") for c in own), F.lit(0).cast("long"))
+        found = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_matches"), F.sum(missing).alias("_missing"))
+        matches = F.coalesce("_matches", F.lit(1))
+        joined = rows.join(found, key, "left")
+        # every match repeats the row; a row without one gets a null for each attribute
+        nulls = F.col("_nulls") * matches + F.col("_rows") * F.coalesce("_missing", F.lit(len(own)))
+        rows = joined.select(*keys, (F.col("_rows") * matches).alias("_rows"), nulls.alias("_nulls"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return rows.agg(F.lit(table_name).alias("table_name"), total("_rows").alias("rows"), F.lit(width).cast("int").alias("columns"), total("_nulls").alias("missing_cells"))
 
 
 # ---------------------------------------------------------------------------

@@ -73,13 +73,13 @@ def dedupe_purchases(purchases: DataFrame) -> DataFrame:
     return grouped.select(*unpack_delivery("_row"), "deliveries")
 
 
-def latest_sales(purchases: DataFrame) -> DataFrame:
-    """One sale per non-null transaction id, with the columns the course summary needs.
+def latest_sales(purchases: DataFrame, ties: tuple[str, ...] = ("amount", "course_id", "teacher_id")) -> DataFrame:
+    """One sale per non-null transaction id: its latest recorded row, with the columns ``ties``.
 
-    The latest recorded row counts, ties to the greatest amount, course and instructor.
+    Of rows recorded at the same time the one with the greatest ``ties`` counts, column by
+    column; NULL is below any value.
     """
-    columns = ("recorded_at", "amount", "course_id", "teacher_id")
-    latest = F.max(F.struct(*columns)).alias("_row")
+    latest = F.max(F.struct("recorded_at", *ties)).alias("_row")
     grouped = purchases.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(latest)
     return grouped.select("transaction_id", "_row.*")
 

@@ -246,33 +246,23 @@ def trend_band(df: DataFrame, x: str = "course_duration", y: str = "enrollment_c
 
 
 def correlation_matrix(summary: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Pearson r for every ordered pair over rows where both are known; one aggregation."""
-    df = summary.select(*[F.col(m).cast("double").alias(m) for m in measures])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(measures):
-        for b in measures[i:]:
-            tag = f"{i}_{measures.index(b)}"
-            pairs.append((a, b, tag))
-            aggs += [
-                F.regr_count(F.col(b), F.col(a)).alias(f"n{tag}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"xx{tag}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"yy{tag}"),
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"xy{tag}"),
-            ]
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        n, xx, yy, xy = (F.col(f"{p}{tag}") for p in ("n", "xx", "yy", "xy"))
-        ok = (n >= 2) & (xx > 0) & (yy > 0)
-        if a == b:
-            r = F.when(ok, F.lit(1.0))
-        else:
-            r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), xy / F.sqrt(xx * yy))))
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"), n.cast("long").alias("n")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), r.alias("r"), n.cast("long").alias("n")))
-    return wide.select(F.inline(F.array(*entries)))
+    """Pearson r for every ordered pair over rows where both are known.
+
+    Each row gives its pairs of known values, which are folded into four sums per pair
+    before the shuffle. A pair that no row knows has n = 0, also in an empty table.
+    """
+    values = {m: F.col(m).cast("double") for m in measures}
+    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i:]]
+    entries = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), values[a].alias("x"), values[b].alias("y")) for a, b in pairs))
+    nothing = summary.sparkSession.range(1).select(*(F.lit(None).cast("double").alias(m) for m in measures))
+    sums = summary.select(F.inline(entries)).union(nothing.select(F.inline(entries))).groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("xx"), F.regr_syy("y", "x").alias("yy"), F.regr_sxy("y", "x").alias("xy")
+    )
+    known = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))))
+    found = sums.select("a", "b", F.when(known, r).alias("r"), F.col("n").cast("long").alias("n"))
+    mirrored = F.array(F.struct("a", "b", "r", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "r", "n"))
+    return found.select(F.inline(F.when(F.col("a") == F.col("b"), F.slice(mirrored, 1, 1)).otherwise(mirrored)))
 
 
 def measure_moments(summary: DataFrame, measures: Sequence[str] = MEASURES) -> dict[str, tuple[float, float]]:

@@ -12,7 +12,7 @@ from coursecast.operators import quality as Q
 from coursecast.operators import profiling as P
 from coursecast.operators import summary as S
 from coursecast.operators.reports import filter_courses
-from coursecast.plans.outputs import run_folder, write_table
+from coursecast.plans.outputs import materialize, run_folder, write_table
 from coursecast.sources.tables import load_tables, read_table
 
 
@@ -57,12 +57,11 @@ def master_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and null cells of the purchase join and both summaries."""
     t = load_tables(spark, data_dir)
-    master = Q.master_transactions(t["purchases"], t["courses"], t["instructors"], t["learners"])
-    summary = S.course_summary(t["courses"], t["purchases"], t["instructors"])
+    attributes = [("course_id", t["courses"]), ("teacher_id", t["instructors"]), ("user_id", t["learners"])]
+    summary = materialize(spark, S.course_summary(t["courses"], t["purchases"], t["instructors"]), "course_summary")
     category = S.category_summary(filter_courses(summary)).drop("rank")
-    return P.merge_integrity(
-        {"master_transactions": master, "course_summary": summary, "category_summary": category}
-    )
+    shapes = P.joined_shape(t["purchases"], attributes, "master_transactions"), P.table_shape(summary, "course_summary"), P.table_shape(category, "category_summary")
+    return shapes[0].unionByName(shapes[1]).unionByName(shapes[2])
 
 
 def payment_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:

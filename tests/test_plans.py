@@ -13,7 +13,7 @@ def plan_of(spark, df) -> str:
 
 
 LAZY_JOBS = [
-    S.build_course_summary, S.build_category_summary, S.course_metrics, S.primary_teacher, S.unsold_courses,
+    S.load_course_summary, S.build_category_summary, S.course_metrics, S.primary_teacher, S.unsold_courses,
     R.dashboard_kpis, R.top_courses, R.filter_domains, Q.master_transactions, A.feature_band_counts,
     A.enrollment_revenue_histograms, A.density_curves, A.correlation_matrix, Q.payment_method_mix,
     Q.discount_audit,
@@ -40,7 +40,7 @@ def test_feed_scan_is_pruned_and_filtered(spark, sf_dir):
 
 
 def test_feed_is_aggregated_before_its_shuffle(spark, sf_dir):
-    plan = plan_of(spark, S.build_course_summary(spark, sf_dir))
+    plan = plan_of(spark, S.load_course_summary(spark, sf_dir))
     first_partial = plan.index("partial_count")
     first_exchange = plan.index("Exchange")
     # formatted plans list nodes bottom-up in their details, so the partial aggregate is described
