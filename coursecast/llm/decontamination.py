@@ -32,7 +32,7 @@ ANCHORS = (12, 10, 8)  # bytes of the sequence that starts a window; longer ones
 FILTER_BITS = 23
 WINDOW = 20  # bytes
 LEAST_ITEM = 24  # bytes; shorter items would be found by chance
-PIECE = 4 << 20
+PIECE = 2 << 20
 MOST_WALKS, SAMPLED = 8, 2
 TRIALS = 600
 WINDOWS = 1 << 15  # walked at once
@@ -254,9 +254,9 @@ def _indexes(benchmark: DataFrame, most_edits: float, block: int, item_id: str,
 
 
 def _search_batch(batch: pa.RecordBatch, index: BenchmarkIndex) -> pa.RecordBatch:
-    texts, rows = [normalized(text) for text in text_bytes(batch.column(1))], []
-    for first, stop in slices(np.fromiter(map(len, texts), np.int64, len(texts)), PIECE):
-        found = index.search(texts[first:stop])
+    lengths, rows = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), []
+    for first, stop in slices(lengths, PIECE):
+        found = index.search([normalized(text) for text in text_bytes(batch.column(1)[first:stop])])
         rows += [(batch.column(0)[first + number].as_py(), index.ids[item], edits) for number, item, edits in found]
     columns = zip(*rows) if rows else ([], [], [])
     return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["doc_id", "item_id", "edits"])

@@ -20,11 +20,12 @@ from math import ceil, log2
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.llm.common import text_bytes
+from coursecast.llm.common import slices, text_bytes
 from coursecast.operators.components import connected_components
 from coursecast.plans.outputs import materialize
 
@@ -32,6 +33,7 @@ BITS = 64
 SEED = 42
 REGION_FINGERPRINTS = 128  # distinct fingerprints for each region, on average
 CHUNK = 1 << 16  # shingles hashed at once
+PIECE = 1 << 20  # bytes of text held at once
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -57,7 +59,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
 
     def batches(rows):
         for batch in rows:
-            values = [simhash(text, shingle_words) for text in text_bytes(batch.column(1))]
+            lengths = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+            pieces = (text_bytes(batch.column(1)[first:stop]) for first, stop in slices(lengths, PIECE))
+            values = [simhash(text, shingle_words) for texts in pieces for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

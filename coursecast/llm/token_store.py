@@ -33,8 +33,8 @@ from tokenizers import Tokenizer
 from coursecast.llm.common import LOWER, UPPER, slices
 
 SHARD_BYTES = 64 << 20  # of text, about
-BATCH_BYTES = 4 << 20  # of text tokenized at once
-CACHED_WORDS = 150_000  # word encodings that a Python worker remembers
+BATCH_BYTES = 3 << 20  # of text tokenized at once
+CACHED_WORDS = 60_000  # word encodings that a Python worker remembers
 FINGERPRINT_SEED = 1 << 20
 TAIL = ".,;:!?"
 TAIL_BYTES = TAIL.encode()
