@@ -94,9 +94,10 @@ class Shard:
     documents without a key come first and can only be read in order.
     """
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes | pa.Buffer):
+        content = memoryview(content)
         size = int.from_bytes(content[-5:-1], "little")
-        head = json.loads(content[-5 - size : -5])
+        head = json.loads(bytes(content[-5 - size : -5]))
         self.number, self.nulls, at = head["shard"], head["nulls"], head["payload"]
         self.ids = np.frombuffer(content, head["ids"], at // np.dtype(head["ids"]).itemsize)
         self.arrays = {}
@@ -264,7 +265,9 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
             keys.append(key.fill_null(0).to_numpy(zero_copy_only=False))
         if payload:
             content = pack_shard(TaskContext.get().partitionId(), payload, kind, np.concatenate(keys), nulls, np.concatenate(sizes))
-            yield pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["value"])
+            payload.clear()
+            ends = pa.py_buffer(np.array([0, len(content)], np.int32))
+            yield pa.RecordBatch.from_arrays([pa.BinaryArray.from_buffers(pa.binary(), 1, [None, ends, pa.py_buffer(content)])], ["value"])
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).cast("long").alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -285,8 +288,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for content in batch.column(0):
-                content = content.as_py()
-                if not content.strip():
+                content = content.as_buffer()  # the file as it lies in the batch
+                if content.size < 2:
                     continue
                 shard = Shard(content)
                 own = shard.keys[shard.nulls :]
@@ -295,7 +298,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 places = np.arange(len(own))
                 repeat = places - np.maximum.accumulate(np.where(first, places, 0)) if len(own) else places
                 position = np.concatenate([np.arange(shard.nulls), shard.find(own) + repeat])
-                for at, stop in slices(np.diff(shard.ends, prepend=0), BATCH_BYTES):
+                for at, stop in slices(np.diff(shard.ends, prepend=0), BATCH_BYTES // 4):
                     spans = [shard.span(p) for p in position[at:stop].tolist()]
                     yield pa.RecordBatch.from_arrays(
                         [
