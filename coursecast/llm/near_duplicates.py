@@ -179,10 +179,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, shingle_words: int =
     """
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     found = near_duplicates(spark, keyed.select("key", "row.text"), shingle_words, max_bits, id_col="key")
-    kept = found.where("component_id = doc_id").groupBy(F.col("doc_id").alias("key")).count()
-    kept = materialize(spark, kept, "kept_documents")
-    left = keyed.join(kept.where("count = 1"), "key", "left_semi")
-    repeated = kept.where("count > 1")
+    # most documents are single, so the others are listed: it takes less to tell the tasks
+    listed = found.groupBy(F.col("doc_id").alias("key"), (F.col("component_id") == F.col("doc_id")).alias("stays")).count()
+    listed = materialize(spark, listed.where("NOT stays OR count > 1"), "copied_documents")
+    left = keyed.join(listed, "key", "left_anti")
+    repeated = listed.where("stays")
     if not repeated.isEmpty():
         left = left.union(keyed.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
     return left.select("row.*")
