@@ -2,23 +2,25 @@
 
 The random walk of Chakraborty, Goldenberg and Koucky reads a string with random
 pauses that depend on the characters read. Two strings a few edits apart fall back
-into step, so their walks differ in few places: edit distance becomes Hamming
-distance. Sampling some places of a walk as a key, and repeating this with other
-walks, makes short windows of a document meet the windows of the benchmark items
-they resemble. The exact edit distance then decides.
-
-A window starts wherever a short byte sequence of the benchmark stands, so passages
-are found in the middle of a line and in text without spaces too. Trials on edited
-copies of the items themselves set the length of that sequence and the number of
-walks, so that the wanted share of edited passages is found.
+into step, so their walks agree in most places: edit distance becomes Hamming
+distance. Windows of half to seven tenths of an item's length are read by such walks, in
+the items and in the documents. Some places of a walk, chosen at random, make a key;
+windows that share a key are compared by their exact edit distance.
+
+Keys are sampled again and again until the wanted share of edited passages is found,
+measured on edited copies of the items themselves. Documents are only walked where
+enough short byte sequences of the benchmark stand close together; the copies set that
+number too.
 """
 
 from __future__ import annotations
 
 import random
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,13 +30,15 @@ from pyspark.sql import functions as F
 
 from coursecast.llm.common import slices, text_bytes
 
-ANCHORS = (12, 10, 8)  # bytes of the sequence that starts a window; longer ones are rarer and faster
-FILTER_BITS = 23
-WINDOW = 20  # bytes
-LEAST_ITEM = 24  # bytes; shorter items would be found by chance
+LEAST_ITEM = 24  # bytes; shorter items are looked for word for word
+SIZES = [int(LEAST_ITEM * 2 ** (i / 2)) for i in range(10)]  # bytes of the windows, up to 543
+STRIDE = 3  # bytes from one window of a document to the next
+SHORT = 48  # bytes of windows; edits leave only shorter sequences whole in them
+FILTER_BITS, KEY_BITS = 23, 20
+SAMPLINGS = 8  # keys from each walk
+TRIALS = 400
+MOST_WALKS = 64
 PIECE = 2 << 20
-MOST_WALKS, SAMPLED = 8, 2
-TRIALS = 600
 WINDOWS = 1 << 15  # walked at once
 PAIRS = 1 << 20  # of a window and an item, held at once
 
@@ -82,8 +86,74 @@ def _grams(data: np.ndarray, length: int) -> np.ndarray:
         return (eight[:count] ^ (eight[length - 8 :] * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray, bits: int = FILTER_BITS) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def walk_keys(data: np.ndarray, starts: np.ndarray, size: int, samples: int, walk: int) -> np.ndarray:
+    """One row of keys for each sampling of a walk through the windows of ``size`` bytes at ``starts``."""
+    random_numbers = np.random.default_rng([size, walk])
+    steps = size * 3 // 2  # a walk moves on at every second step or so
+    moves = random_numbers.integers(0, 2, (steps, 256), np.int64)
+    sampled = np.array([random_numbers.choice(steps, samples, replace=False) for _ in range(SAMPLINGS)])
+    padded = np.concatenate([data, np.zeros(steps, np.uint8)])
+    keys = np.repeat(np.arange(1, SAMPLINGS + 1, dtype=np.uint64)[:, None], len(starts), axis=1)
+    at = starts.astype(np.int64)
+    for step in range(sampled.max() + 1):
+        byte = padded[at]
+        for sampling in np.flatnonzero((sampled == step).any(axis=1)):
+            with np.errstate(over="ignore"):
+                keys[sampling] = (keys[sampling] ^ (byte + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
+            keys[sampling] ^= keys[sampling] >> np.uint64(29)
+        at += moves[step][byte]
+    return keys
+
+
+@dataclass(frozen=True)
+class WindowTable:
+    """The keys of one walk through all windows of the items of one size."""
+
+    walk: int
+    keys: np.ndarray  # sorted
+    items: np.ndarray
+    offsets: np.ndarray  # of the windows in their items
+    known: np.ndarray  # filter of the keys
+
+    def meet(self, own: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """(window start, item, start of the item) for windows that share a key with an item."""
+        sampling, window = np.nonzero(self.known[_slots(own, KEY_BITS)])
+        own = own[sampling, window]
+        left = np.searchsorted(self.keys, own)
+        count = np.searchsorted(self.keys, own, "right") - left
+        for first, stop in slices(count, PAIRS):
+            n = count[first:stop]
+            places = np.arange(n.sum()) + np.repeat(left[first:stop] - np.cumsum(n) + n, n)
+            start = np.repeat(starts[window[first:stop]], n)
+            yield np.stack([start, self.items[places], start - self.offsets[places]], axis=1)
+
+
+@dataclass(frozen=True)
+class SizeIndex:
+    """The items whose windows have one size."""
+
+    size: int
+    samples: int
+    least: int  # known sequences that a window needs
+    tables: list[WindowTable]
+
+    def meet(self, data: np.ndarray, there: np.ndarray) -> Iterator[np.ndarray]:
+        """What the tables meet in ``data``, given the number of known sequences before each byte."""
+        starts = np.arange(0, len(data), STRIDE)
+        starts = starts[_within(there, starts, self.size) >= self.least]
+        for at in range(0, len(starts), WINDOWS):
+            some = starts[at : at + WINDOWS]
+            for table in self.tables:
+                yield from table.meet(walk_keys(data, some, self.size, self.samples, table.walk), some)
+
+
+def _within(there: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    last = len(there) - 1
+    return there[np.minimum(starts + size, last)] - there[np.minimum(starts, last)]
 
 
 @dataclass(frozen=True)
@@ -93,42 +163,31 @@ class BenchmarkIndex:
     ids: list[int]
     texts: list[bytes]
     most_edits: float
-    anchor: int
-    known: np.ndarray  # filter slots of the sequences that start the items' windows
-    walks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted keys, their items and places in the items
+    gram: int
+    known: np.ndarray  # filter of the items' sequences of ``gram`` bytes
+    sizes: list[SizeIndex]
+    short: ahocorasick.Automaton | None  # of the items too short for windows
 
     def candidates(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """(text, item, start) where an item may stand, in texts that begin at ``begins``."""
-        grams = _grams(data, self.anchor)
-        starts = np.flatnonzero(self.known[_slots(grams)])
+        there = _known_before(data, self.gram, self.known)
         found = [np.zeros((0, 3), np.int64)]
-        for at in range(0, len(starts), WINDOWS):
-            some = starts[at : at + WINDOWS]
-            for walk, (keys, items, offsets) in enumerate(self.walks):
-                own = walk_keys(data, some, grams[some], self.anchor, walk)
-                left = np.searchsorted(keys, own)
-                met = np.flatnonzero(keys[np.minimum(left, len(keys) - 1)] == own)
-                left, count = left[met], np.searchsorted(keys, own[met], "right") - left[met]
-                for first, stop in slices(count, PAIRS):
-                    n = count[first:stop]
-                    places = np.arange(n.sum()) + np.repeat(left[first:stop] - np.cumsum(n) + n, n)
-                    window = np.repeat(some[met[first:stop]], n)
-                    text = np.searchsorted(begins, window, "right") - 1
-                    found.append(np.unique(np.stack([text, items[places], window - offsets[places]], axis=1), axis=0))
+        for size in self.sizes:
+            for met in size.meet(data, there):
+                met[:, 0] = np.searchsorted(begins, met[:, 0], "right") - 1
+                found.append(np.unique(met, axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
         """(text number, item number, edits) of the items found in normalized texts."""
+        edits = dict.fromkeys(self._word_for_word(texts), 0)
         data = np.frombuffer(b"\n".join(texts), np.uint8)
         begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
         met = self.candidates(data, begins)
-        if not len(met):
-            return []
         rooms = np.array([int(self.most_edits * len(text)) for text in self.texts])
         apart = (np.diff(met[:, :2], axis=0) != 0).any(axis=1) | (np.diff(met[:, 2]) > rooms[met[1:, 1]])
-        firsts = np.concatenate([[0], np.flatnonzero(apart) + 1])  # starts close together are one place
-        lasts = np.concatenate([firsts[1:], [len(met)]]) - 1
-        edits: dict[tuple[int, int], int] = {}
+        firsts = np.flatnonzero(np.concatenate([[len(met) > 0], apart]))  # starts close together are one place
+        lasts = np.concatenate([firsts[1:], [len(met)]])[: len(firsts)] - 1
         for (number, item, low), high in zip(met[firsts].tolist(), met[lasts, 2].tolist()):
             if edits.get((number, item)) == 0:
                 continue
@@ -144,30 +203,18 @@ class BenchmarkIndex:
                 edits[number, item] = min(count, edits.get((number, item), count))
         return [(number, item, count) for (number, item), count in edits.items()]
 
-
-def walk_keys(data: np.ndarray, starts: np.ndarray, grams: np.ndarray, anchor: int, walk: int) -> np.ndarray:
-    """A key of each window at ``starts``: the sequence that starts it and places of a walk over the rest."""
-    random_numbers = np.random.default_rng(walk)
-    steps = 2 * (WINDOW - anchor)
-    moves = random_numbers.integers(0, 2, (steps, 256), np.int64)
-    places = np.sort(random_numbers.choice(steps, SAMPLED, replace=False)).tolist()
-    padded = np.concatenate([data, np.zeros(WINDOW + 1, np.uint8)])
-    own, at, last = grams.copy(), starts + anchor, starts + WINDOW
-    for step in range(places[-1] + 1):
-        byte = np.where(at < last, padded[at], 0)
-        if step in places:
-            with np.errstate(over="ignore"):
-                own = (own ^ (byte + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-                own ^= own >> np.uint64(29)
-        at = at + moves[step][byte]
-    return own
+    def _word_for_word(self, texts: list[bytes]) -> Iterator[tuple[int, int]]:
+        """(text number, item number) of short items with no ASCII letter or digit right before or after them."""
+        for number, text in enumerate(texts if self.short else []):
+            for last, items in self.short.iter(text.decode("latin-1")):
+                around = text[max(0, last - len(self.texts[items[0]])) : last - len(self.texts[items[0]]) + 1] + text[last + 1 : last + 2]
+                if not any(chr(byte).isalnum() and byte < 128 for byte in around):
+                    yield from ((number, item) for item in items)
 
 
-def _all_keys(text: bytes, anchor: int, walk: int, window: int) -> np.ndarray:
-    """Keys of the windows at every byte that has ``window`` bytes from there on."""
-    data = np.frombuffer(text, np.uint8)
-    starts = np.arange(max(0, len(data) - window + 1))
-    return walk_keys(data, starts, _grams(data, anchor)[: len(starts)], anchor, walk)
+def _known_before(data: np.ndarray, gram: int, known: np.ndarray) -> np.ndarray:
+    """How many known sequences start before each byte."""
+    return np.concatenate([[0], np.cumsum(known[_slots(_grams(data, gram))], dtype=np.int32)])
 
 
 def edited(text: bytes, edits: int, rng: random.Random) -> bytes:
@@ -179,57 +226,73 @@ def edited(text: bytes, edits: int, rng: random.Random) -> bytes:
     return bytes(copy)
 
 
-def plan_walks(texts: list[bytes], most_edits: float, recall: float) -> tuple[int, int]:
-    """The anchor length and number of walks that find a share of ``recall`` of the items at ``most_edits``.
-
-    Tried on the shorter half of the items, which are the hardest to find.
-    """
-    rng = random.Random(0)
-    shorter = sorted(texts, key=len)[: len(texts) // 2 + 1]
-    trials = [(text, edited(text, int(most_edits * len(text)), rng)) for text in rng.choices(shorter, k=TRIALS)]
-    for anchor in ANCHORS:
-        missed = trials
-        for walk in range(MOST_WALKS):
-            missed = [(text, copy) for text, copy in missed if not np.isin(_all_keys(text, anchor, walk, WINDOW), _all_keys(copy, anchor, walk, anchor)).any()]
-            if len(missed) <= (1 - recall) * len(trials):
-                return anchor, walk + 1
-    return ANCHORS[-1], MOST_WALKS
-
-
-def build_index(items: list[tuple[int, str]], most_edits: float = 0.1, recall: float = 0.98) -> BenchmarkIndex:
-    """An index of (id, text) items that finds a share of ``recall`` of the passages with ``most_edits`` of their bytes edited."""
-    texts = [normalized((text or "").encode()) for _, text in items]
-    known, walks = np.zeros(1 << FILTER_BITS, bool), []
-    numbers = [number for number, text in enumerate(texts) if len(text) >= LEAST_ITEM]
-    if not numbers:
-        return BenchmarkIndex([i for i, _ in items], texts, most_edits, ANCHORS[0], known, walks)
-    anchor, count = plan_walks([texts[number] for number in numbers], most_edits, recall)
+def index_size(size: int, numbers: list[int], texts: list[bytes], gram: int, known: np.ndarray, most_edits: float, recall: float) -> SizeIndex:
+    """An index of the items ``numbers``, with as many walks as edited copies of them need to be found."""
     data = np.frombuffer(b"".join(texts[number] for number in numbers), np.uint8)
-    windows = np.array([len(texts[number]) - WINDOW + 1 for number in numbers])
-    begins = np.cumsum([0, *(len(texts[number]) for number in numbers[:-1])])
+    lengths = np.array([len(texts[number]) for number in numbers])
+    windows = lengths - size + 1
     owners = np.repeat(np.array(numbers, np.int32), windows)
     offsets = (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)).astype(np.int32)
-    starts = np.repeat(begins, windows) + offsets
-    grams = _grams(data, anchor)[starts]
-    known[_slots(grams)] = True
-    for walk in range(count):
-        keys = walk_keys(data, starts, grams, anchor, walk)
-        order = np.argsort(keys, kind="stable")
-        keys, items_of = keys[order], owners[order]
-        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (items_of[1:] != items_of[:-1])])  # once for each item
-        walks.append((keys[new], items_of[new], offsets[order][new]))
-    return BenchmarkIndex([i for i, _ in items], texts, most_edits, anchor, known, walks)
+    starts = np.repeat(np.cumsum(lengths) - lengths, windows) + offsets
+    samples = 5 + int(np.log(len(starts)) / np.log(12))  # few windows share a key by chance
+
+    rng = random.Random(size)
+    wanted = np.array(rng.choices(numbers, k=TRIALS))
+    copies = [edited(texts[item], int(most_edits * len(texts[item])), rng) for item in wanted.tolist()]
+    begins = np.cumsum([0, *(len(copy) + size for copy in copies)])
+    trials = np.frombuffer(b"".join(bytes(size) + copy for copy in copies) + bytes(size), np.uint8)
+    there = _known_before(trials, gram, known)
+    middles = np.array([begin + size + max(0, len(copy) - size) // 2 for begin, copy in zip(begins.tolist(), copies)])
+    least = int(np.quantile(_within(there, middles, size), (1 - recall) / 4))
+
+    index, missed = SizeIndex(size, samples, least, []), np.ones(TRIALS, bool)
+    for walk in range(MOST_WALKS):
+        keys = walk_keys(data, starts, size, samples, walk)
+        order = np.argsort(keys, axis=None, kind="stable")
+        window, filled = order % len(starts), np.zeros(1 << KEY_BITS, bool)
+        filled[_slots(keys, KEY_BITS)] = True
+        table = WindowTable(walk, keys.ravel()[order], owners[window], offsets[window], filled)
+        index.tables.append(table)
+        for met in SizeIndex(size, samples, least, [table]).meet(trials, there):
+            trial = np.searchsorted(begins, met[:, 0], "right") - 1
+            missed[trial[wanted[trial] == met[:, 1]]] = False
+        if missed.mean() <= 1 - recall:
+            return index
+    warnings.warn(f"only {1 - missed.mean():.0%} of the edited benchmark passages of about {size} bytes will be found", stacklevel=2)
+    return index
+
+
+def build_index(items: list[tuple[int, str]], most_edits: float = 0.1, recall: float = 0.97) -> BenchmarkIndex:
+    """An index of (id, text) items that finds a share of ``recall`` of the passages with ``most_edits`` of their bytes edited."""
+    texts = [normalized((text or "").encode()) for _, text in items]
+    by_size: dict[int, list[int]] = {}
+    short = ahocorasick.Automaton()
+    for number, text in enumerate(texts):
+        if len(text) >= LEAST_ITEM:
+            by_size.setdefault(max(size for size in SIZES if size <= max(LEAST_ITEM, 0.7 * len(text))), []).append(number)
+        elif text:
+            word = text.decode("latin-1")
+            short.add_word(word, [*short.get(word, []), number])
+    short.make_automaton()
+    gram = 8 if min(by_size, default=0) < SHORT else 10
+    known = np.zeros(1 << FILTER_BITS, bool)
+    for numbers in by_size.values():
+        for number in numbers:
+            known[_slots(_grams(np.frombuffer(texts[number], np.uint8), gram))] = True
+    sizes = [index_size(size, numbers, texts, gram, known, most_edits, recall) for size, numbers in sorted(by_size.items())]
+    return BenchmarkIndex([i for i, _ in items], texts, most_edits, gram, known, sizes, short if len(short) else None)
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 10_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
+    docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 5_000, doc_id: str = "doc_id", item_id: str = "item_id", text_col: str = "text"
 ) -> DataFrame:
     """(``doc_id``, ``item_id``, ``edits``) for every document and benchmark item that stands in it.
 
     An item may differ in ``most_edits`` of its bytes. The benchmark is the query set:
     it is sent to the tasks in blocks of ``block`` items, and every block is compared
-    with all documents. Of the passages with ``most_edits``, about 98% are found, fewer
-    of items under 40 bytes; of those with fewer edits, nearly all. Items shorter than 24 bytes and NULL texts match nothing.
+    with all documents. Of the passages with ``most_edits``, about 97% are found; of those
+    with fewer edits, nearly all. Items shorter than 24 bytes are found word for word,
+    NULL and empty ones never.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema, found = "doc_id long, item_id long, edits long", None
@@ -274,7 +337,7 @@ def _has_item(index: Broadcast, text: Column) -> Column:
     return found(text)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 10_000) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1, block: int = 5_000) -> DataFrame:
     """The documents in which no benchmark item stands, told by their texts alone."""
     for index in _indexes(benchmark, most_edits, block, "item_id", "text"):
         docs = docs.where(~_has_item(index, F.col("text")))

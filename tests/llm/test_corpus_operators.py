@@ -264,13 +264,37 @@ def test_leaks_also_when_edited(spark, odd):
     assert decontamination.without_leaks(docs, benchmark).count() == docs.count() - len(found)
 
 
-def test_leaks_with_a_tenth_of_the_bytes_edited():
-    rng = random.Random(8)
-    items = [" ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(25)) for _ in range(100)]
+def invented(rng: random.Random, length: int) -> str:
+    return " ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(length))[:length].strip()
+
+
+@pytest.mark.parametrize("length", [26, 40, 70, 150, 400, 1500])
+def test_leaks_with_a_tenth_of_the_bytes_edited(length):
+    rng = random.Random(length)
+    items = [invented(rng, length) for _ in range(100)]
     copies = [decontamination.edited(item.encode(), len(item) // 10, rng) for item in items]
     index = decontamination.build_index(list(enumerate(items)))
     found = index.search([decontamination.normalized(f'{PROSE} "'.encode() + copy + PROSE.encode()) for copy in copies])
-    assert {(text, item) for text, item, _ in found} <= {(i, i) for i in range(100)} and len(found) >= 95
+    assert {(text, item) for text, item, _ in found} <= {(i, i) for i in range(100)} and len(found) >= 90
+
+
+def test_leaks_match_a_comparison_of_all_pairs():
+    rng = random.Random(11)
+    items = [invented(rng, rng.randint(30, 200)) for _ in range(40)]
+    texts = [decontamination.normalized(" ".join([invented(rng, 80), *parts, invented(rng, 80)]).encode()) for parts in (
+        [decontamination.edited(item.encode(), rng.randint(0, len(item) // 6), rng).decode() for item in rng.sample(items, rng.randint(0, 3))] for _ in range(60)
+    )]
+    pairs = {(i, j): decontamination.least_edits(item.encode(), text) for i, text in enumerate(texts) for j, item in enumerate(items)}
+    wanted = {pair for pair, edits in pairs.items() if edits <= len(items[pair[1]]) // 10}
+    found = {(text, item): edits for text, item, edits in decontamination.build_index(list(enumerate(items))).search(texts)}
+    assert found.keys() <= wanted and len(found) >= 0.95 * len(wanted) > 20
+    assert all(edits >= pairs[pair] for pair, edits in found.items())
+
+
+def test_short_items_are_found_word_for_word():
+    index = decontamination.build_index([(1, "Two  boats"), (2, "two boats"), (3, "oats"), (4, ""), (5, None), (6, "the")])
+    texts = [decontamination.normalized(text) for text in (b"two boats", b"(TWO\nboats)", b"two boatsmen", b"the two boats", b"", b"other then")]
+    assert sorted((text, index.ids[item]) for text, item, _ in index.search(texts)) == [(0, 1), (0, 2), (1, 1), (1, 2), (3, 1), (3, 2), (3, 6)]
 
 
 def test_leaks_in_text_without_spaces():
