@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coursecast.llm.common import LOWER, UPPER, slices
+from coursecast.plans.outputs import materialize
 
 SHARD_BYTES = 64 << 20  # of text, about
 BATCH_BYTES = 3 << 20  # of text tokenized at once
@@ -312,8 +313,74 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                         ["doc_id", "shard", "position", "start", "n_tokens", "ids"],
                     )
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-    return files.mapInArrow(documents, "doc_id long, shard long, position long, start long, n_tokens long, ids binary")
+    return _files(spark, path).select("content").mapInArrow(documents, "doc_id long, shard long, position long, start long, n_tokens long, ids binary")
+
+
+def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(paths)
+
+
+def list_shards(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``first_key`` and ``last_key`` of every shard with keys; reads the whole store, so keep it for later lookups."""
+
+    def ranges(batches):
+        for batch in batches:
+            for file, content in zip(batch.column(0), batch.column(1)):
+                content = content.as_buffer()
+                keys = Shard(content) if content.size > 1 else None
+                keys = keys.keys[keys.nulls :] if keys else []
+                if len(keys):
+                    yield pa.RecordBatch.from_pylist([{"file": file.as_py(), "first_key": int(keys[0]), "last_key": int(keys[-1])}])
+
+    return _files(spark, path).select("path", "content").mapInArrow(ranges, "file string, first_key long, last_key long")
+
+
+def find_documents(spark: SparkSession, shards: DataFrame, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of the documents with a wanted key, read from the shards that may hold one.
+
+    ``shards`` comes from ``list_shards``; every task gets the key ranges, a few
+    bytes for each shard. Unknown and NULL keys give no row, wanted keys that repeat
+    count once, and documents that share a key all come.
+    """
+    ranges = shards.orderBy("first_key").collect()
+    firsts, lasts = (np.array([row[name] for row in ranges], np.int64) for name in ("first_key", "last_key"))
+
+    @F.arrow_udf("int")
+    def shard_of(keys: pa.Array) -> pa.Array:
+        keys = keys.to_numpy(zero_copy_only=False)
+        at = np.searchsorted(firsts, keys, "right") - 1
+        return pa.array(at, pa.int32(), mask=(at < 0) | (keys > lasts[at]))
+
+    keys = wanted.select(F.col(id_col).cast("long").alias("key")).where("key IS NOT NULL").distinct()
+    schema = "doc_id long, n_tokens long, ids binary"
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    placed = keys.withColumn("shard", shard_of("key")).where("shard IS NOT NULL")
+    listed = materialize(spark, placed.groupBy("shard").agg(F.collect_list("key").alias("keys")), "wanted_keys")
+    files = [(row.shard, ranges[row.shard].file) for row in listed.select("shard").collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    listed = listed.join(spark.createDataFrame(files, "shard int, path string"), "shard")
+
+    def documents(batches):
+        for batch in batches:
+            for content, keys in zip(batch.column(0), batch.column(1)):
+                shard, keys = Shard(content.as_buffer()), keys.values.to_numpy()
+                first = shard.find(keys)
+                first = first[(first >= 0) & (shard.keys[first] == keys)]
+                positions = [first]
+                while len(first):  # the documents after it may share the key
+                    first = first[first + 1 < len(shard.keys)]
+                    first = first[shard.keys[first + 1] == shard.keys[first]] + 1
+                    positions.append(first)
+                positions = np.concatenate(positions)
+                spans = np.array([shard.span(p) for p in positions.tolist()], np.int64).reshape(-1, 2)
+                for at, stop in slices(spans[:, 1] - spans[:, 0], BATCH_BYTES // 4):
+                    ids = [shard.ids[a:b].astype("<u4").tobytes() for a, b in spans[at:stop].tolist()]
+                    columns = [pa.array(shard.keys[positions[at:stop]]), pa.array(spans[at:stop, 1] - spans[at:stop, 0]), pa.array(ids, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+
+    return _files(spark, [file for _, file in files]).join(listed, "path").select("content", "keys").mapInArrow(documents, schema)
 
 
 def with_global_start(documents: DataFrame) -> DataFrame:

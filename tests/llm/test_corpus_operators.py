@@ -155,6 +155,25 @@ def test_token_store_round_trip(spark, odd, none, tmp_path):
     assert token_store.read_documents(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_documents_found_by_key_in_their_shards_only(spark, odd, none, tmp_path):
+    file, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "store")
+    rows = [(i * 3, f"{PROSE} {i}", "", "", 0, "") for i in range(10, 400)]
+    token_store.write_store(odd.union(spark.createDataFrame(rows, SCHEMA)), path, file, 2)
+    shards = token_store.list_shards(spark, path)
+    ranges = sorted((r.first_key, r.last_key, r.file) for r in shards.collect())
+    assert len(ranges) > 2 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    wanted = spark.createDataFrame([(k,) for k in (5, 5, 30, 31, 600, 1197, 1198, -4, None)], "doc_id long")
+    want = {r.doc_id: r.ids for r in token_store.read_documents(spark, path).collect()}
+    got = token_store.find_documents(spark, shards, wanted).collect()
+    assert sorted((r.doc_id, bytes(r.ids)) for r in got) == [(k, bytes(want[k])) for k in (5, 5, 30, 600, 1197)]
+    low = [r for r in ranges if r[0] <= 30]
+    for other in (r for r in ranges if r not in low):  # a shard that isn't needed may be gone
+        os.remove(other[2].removeprefix("file:"))
+    kept = spark.createDataFrame(ranges, "first_key long, last_key long, file string")
+    assert token_store.find_documents(spark, kept, wanted.where("doc_id = 30")).count() == 1
+    assert token_store.find_documents(spark, kept, none).count() == token_store.find_documents(spark, kept.limit(0), wanted).count() == 0
+
+
 def test_index_is_minimal_and_knows_its_keys():
     keys = np.unique(np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 5000))
     arrays = token_store.build_index(keys, np.arange(len(keys)))
