@@ -197,3 +197,9 @@ def test_empty_tables_describe_every_measure(spark, sf_dir, tmp_path):
         rows = job(spark, str(tmp_path)).collect()
         assert len(rows) == 7 and all(r["count"] == 0 and r["mean"] is None and r["p50"] is None for r in rows)
     assert QP.validate_purchases(spark, str(tmp_path)).count() == 0
+
+
+def test_purchases_meet_the_largest_dimension_first(spark, sf_dir):
+    plan = QP.master_transactions(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert len(joins) == 3 and "user_id" in joins[-1]
