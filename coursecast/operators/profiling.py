@@ -10,6 +10,7 @@ before the shuffle instead of landing whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,26 +65,24 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: Spark type name, null count, null percentage, distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_m{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(
+    """Per column: Spark type name, null count, null percentage, distinct non-null values.
+
+    Each column is grouped on its own, so a task reads and holds the values of one column only.
+    """
+    parts = []
+    for field in df.schema.fields:
+        values = df.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(values.agg(
             F.lit(field.name).alias("column_name"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.col(f"_m{i}").alias("missing"),
-            F.col(f"_d{i}").alias("distinct_values"),
-        )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    long = wide.select("_rows", F.inline(F.array(*entries)))
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+            F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0)).alias("missing"),
+            F.count("_value").alias("distinct_values"),
+        ))
     pct = F.when(F.col("_rows") == 0, F.lit(0.0)).otherwise(
         round_half_even(F.col("missing") * F.lit(100.0) / F.col("_rows"), 2)
     )
-    return long.select(
+    return reduce(DataFrame.unionByName, parts).select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "data_type",

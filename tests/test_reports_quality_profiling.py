@@ -203,3 +203,8 @@ def test_purchases_meet_the_largest_dimension_first(spark, sf_dir):
     plan = QP.master_transactions(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert len(joins) == 3 and "user_id" in joins[-1]
+
+
+def test_column_profile_holds_one_column_at_a_time(spark, sf_dir):
+    plan = PP.column_profile(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan  # rows repeated for each column, all of whose values one task would hold
