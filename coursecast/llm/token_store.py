@@ -20,7 +20,6 @@ import json
 import os
 import struct
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ from coursecast.plans.outputs import materialize
 
 SHARD_BYTES = 64 << 20  # of text, about
 BATCH_BYTES = 3 << 20  # of text tokenized at once
-CACHED_WORDS = 60_000  # word encodings that a Python worker remembers
+CACHED_WORDS = 400_000  # word encodings that a Python worker remembers, about 30 bytes each
 FINGERPRINT_SEED = 1 << 20
 TAIL = ".,;:!?"
 TAIL_BYTES = TAIL.encode()
@@ -134,18 +133,20 @@ def pack_shard(number: int, payload: list[bytes], kind: str, keys: np.ndarray, n
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, remembering the words it has seen.
+    """Encodes texts with a tokenizer file, remembering the first words it has seen.
 
     A tokenizer that drops white space encodes a text as the encodings of its
     words, one after the other. If it also lower-cases and parts letters from the
     punctuation after them, a word is encoded without that punctuation, and one of
     plain letters goes straight to the tokenizer's model. Whether these hold is
     tested on the tokenizer; where they don't, whole texts or words are encoded.
+    Known words and their packed ids are Arrow arrays, far smaller than Python objects.
     """
 
     def __init__(self, tokenizer_json: str, kind: str, end_id: int):
         self.tokenizer, self.kind = Tokenizer.from_str(tokenizer_json), kind
-        self.end, self.words = np.array([end_id], kind).tobytes(), {b"": b""}
+        self.end = np.array([end_id], kind).tobytes()
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
         self.endings: dict[str, bool] = {}
         self.packers = [struct.Struct(f"<{count}{'H' if kind == '<u2' else 'I'}").pack for count in range(32)]
         probe = "One two,  THREE's\n\tfour "
@@ -179,12 +180,11 @@ class Encoder:
             self.endings[last] = self.tokenizer.normalizer.normalize_str(last)[-1:].isalpha()
         return self.endings[last]
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Remember the packed ids of new words."""
-        known = self.words
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The packed ids of new words (and of their parts)."""
         if not self.by_letters:
-            known.update(zip(words, self._packed([word.decode() for word in words])))
-            return
+            return dict(zip(words, self._packed([word.decode() for word in words])))
+        known = {b"": b""}
         plain = {word for word in words if word.isalpha()}  # of bytes, letters are A to Z only
         ended, other = [], []
         for word in words - plain:
@@ -198,9 +198,9 @@ class Encoder:
             else:
                 other.append(word)
         tails = {word[len(stem) :] for word, stem in ended}
-        other = list({*other, *tails} - known.keys())
+        other = list({*other, *tails} - {b""})
         tokenize, pack = self.tokenizer.model.tokenize, self._pack
-        for word in plain - known.keys():
+        for word in plain:
             known[word] = pack([token.id for token in tokenize(word.decode().lower())])
         texts = [word.decode() for word in other]
         letters = [i for i, text in enumerate(texts) if text.isalpha()]
@@ -213,24 +213,29 @@ class Encoder:
         known.update(zip([other[i] for i in left], self._packed([texts[i] for i in left])))
         for word, stem in ended:
             known[word] = known[stem] + known[word[len(stem) :]]
+        return known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id after it, and how many each text has."""
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)  # may give empty words
             coded = split.flatten().dictionary_encode()
-            words, counts = coded.dictionary.cast(pa.binary()).to_pylist(), pc.list_value_length(split).to_numpy()
-            codes = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(words))
-            before = len(self.words)
-            self._learn(set(words) - self.words.keys())
-            units = [*map(self.words.__getitem__, words), self.end]
-            if len(self.words) > CACHED_WORDS:  # the frequent words are known by now
-                for word in list(islice(reversed(self.words), len(self.words) - before)):
-                    del self.words[word]
+            words, counts = coded.dictionary.cast(pa.binary()), pc.list_value_length(split).to_numpy()
+            places = pc.index_in(words, value_set=self.words)
+            new = words.filter(places.is_null())
+            listed = new.to_pylist()
+            learned = self._learn(set(listed))
+            units = pa.concat_arrays([self.ids, pa.array([*map(learned.__getitem__, listed), self.end], pa.large_binary())])
+            places = places.fill_null(-1).to_numpy().copy()
+            places[places < 0] = np.arange(len(self.words), len(units) - 1)
+            codes = np.insert(places[coded.indices.to_numpy()], np.cumsum(counts), len(units) - 1)
+            if len(self.words) < CACHED_WORDS:  # frequent words come early
+                self.words = pa.concat_arrays([self.words, new[: CACHED_WORDS - len(self.words)]])
+                self.ids = units[: len(self.words)]
         else:
-            units = [ids + self.end for ids in self._packed(texts.to_pylist())]
+            units = pa.array([ids + self.end for ids in self._packed(texts.to_pylist())], pa.large_binary())
             codes, counts = np.arange(len(units)), np.zeros(len(units), np.int64)
-        taken = pa.array(units, pa.large_binary()).take(pa.array(codes))
+        taken = units.take(pa.array(codes))
         _, ends, ids = taken.buffers()
         ends = np.frombuffer(ends, np.int64)[np.cumsum(counts + 1)] // np.dtype(self.kind).itemsize
         return np.frombuffer(ids or b"", self.kind)[: ends[-1] if len(ends) else 0], np.diff(ends, prepend=0)

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -155,6 +156,20 @@ def test_token_store_round_trip(spark, odd, none, tmp_path):
     assert token_store.read_documents(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_encoder_remembers_words_of_a_batch_larger_than_its_memory(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_store.Encoder(file.read(), "<u2", 2)
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 3)
+    monkeypatch.setattr(encoder, "_learn", lambda words: learned.append(words) or learn(words))
+    texts = pa.array(["the river, the house", "and a bridge the"])
+    first, second = encoder.encode(texts), encoder.encode(texts)
+    assert learned == [{b"the", b"river,", b"house", b"and", b"a", b"bridge"}, {b"and", b"a", b"bridge"}]
+    want = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts.to_pylist()]
+    for ids, counts in (first, second):
+        assert ids.tolist() == sum(want, []) and counts.tolist() == [len(x) for x in want]
+
+
 def test_documents_found_by_key_in_their_shards_only(spark, odd, none, tmp_path):
     file, path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), str(tmp_path / "store")
     rows = [(i * 3, f"{PROSE} {i}", "", "", 0, "") for i in range(10, 400)]
